@@ -33,7 +33,9 @@ LIST_MODES = ("distinct", "raw")
 ARTICLE_COLUMNS = ("doc_key", "title", "redirects", "suggest", "body",
                    "timestamp", "format", "has_article")
 
-_EMPTY = F.array().cast("array<string>")
+
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def parse_list_mode(lists: str | None) -> str:
@@ -74,7 +76,7 @@ def summarise_keys(kept: DataFrame, lists: str = "distinct", seq: str = "seq") -
 
 
 def _raw_lists(first: Column, ev: Column) -> tuple[Column, Column]:
-    seed_alias = F.when(first["is_redirect"], F.array(first["title"])).otherwise(_EMPTY)
+    seed_alias = F.when(first["is_redirect"], F.array(first["title"])).otherwise(_no_strings())
     redirects = F.concat(seed_alias, F.transform(F.filter(ev, lambda e: e["is_redirect"]),
                                                  lambda e: e["title"]))
     inputs = F.concat(F.array(first["title"]), F.flatten(F.transform(
