@@ -89,3 +89,107 @@ def phased_load(spark: SparkSession, folder: str, phases: str = "full,redirects"
 def raw_list_reload(spark: SparkSession, folder: str) -> DataFrame:
     """How raw lists grow when the same pages load twice."""
     return merge.raw_list_growth(_kept(spark, folder, with_content=False))
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered under
+# their names. ``İ`` is expanded first so DuckDB's lower() gives the full
+# Unicode lower case the library uses.
+KEPT_PAGES_SQL = """
+kept AS (
+  SELECT *, redirect._title AS rt, coalesce(redirect._title, title) AS target,
+         lower(replace(coalesce(redirect._title, title), 'İ', 'i' || chr(775))) AS doc_key,
+         (arrived, page_id, revision_id) AS seq
+  FROM page_records
+  WHERE ns = 0 AND coalesce(redirect._title, title) IS NOT NULL)
+"""
+
+MOST_ALIASED_ARTICLES_SQL = "WITH" + KEPT_PAGES_SQL + """
+SELECT doc_key,
+       coalesce(arg_max(title, seq) FILTER (WHERE rt IS NULL), arg_min(target, seq)) AS doc_title,
+       count(DISTINCT title) FILTER (WHERE rt IS NOT NULL) AS n_redirects,
+       CAST(length((arg_max({'t': revision[-1].text}, seq) FILTER (WHERE rt IS NULL)).t)
+            AS BIGINT) AS body_chars
+FROM kept GROUP BY doc_key
+"""
+
+STUB_DOCUMENTS_SQL = "WITH" + KEPT_PAGES_SQL + """
+SELECT doc_key, arg_min(target, seq) AS title, count(*) AS n_redirect_pages,
+       coalesce(bool_or(lower(replace(title, 'İ', 'i' || chr(775))) = doc_key), false)
+         AS self_loop
+FROM kept GROUP BY doc_key HAVING bool_and(rt IS NOT NULL)
+"""
+
+CASE_COLLISIONS_SQL = "WITH" + KEPT_PAGES_SQL + """
+SELECT doc_key, list_sort(list(DISTINCT title)) AS titles, arg_max(title, seq) AS winner,
+       count(*) AS n_pages
+FROM kept WHERE rt IS NULL GROUP BY doc_key HAVING count(DISTINCT title) >= 2
+"""
+
+COLLECT_REDIRECTS_SQL = "WITH" + KEPT_PAGES_SQL + """
+SELECT doc_key,
+       coalesce(list_sort(list(DISTINCT title) FILTER (WHERE title IS NOT NULL)), [])
+         AS redirects,
+       count(*) AS n_redirect_pages
+FROM kept WHERE rt IS NOT NULL GROUP BY doc_key
+"""
+
+COLLECT_SUGGESTIONS_SQL = "WITH" + KEPT_PAGES_SQL + """
+SELECT doc_key,
+       coalesce(list_sort(list(DISTINCT title) FILTER (WHERE title IS NOT NULL)), []) AS input,
+       arg_min(target, seq) AS output,
+       1 + count(*) FILTER (WHERE rt IS NOT NULL) + 2 * count(*) FILTER (WHERE rt IS NULL)
+         AS n_inputs_raw
+FROM kept GROUP BY doc_key
+"""
+
+LAST_ARTICLE_WINS_SQL = "WITH" + KEPT_PAGES_SQL + """, w AS (
+  SELECT doc_key, count(*) AS n_articles,
+         arg_max({'page_id': page_id, 'revision_id': revision_id, 'title': title,
+                  'ts': revision[-1].timestamp, 'format': revision[-1].format,
+                  'text': revision[-1].text}, seq) AS w
+  FROM kept WHERE rt IS NULL GROUP BY doc_key)
+SELECT doc_key, w.page_id, w.revision_id, w.title, w.ts, w.format,
+       CASE WHEN regexp_matches(w.text, '^\\s*$') THEN NULL ELSE w.text END AS body, n_articles
+FROM w
+"""
+
+DOCUMENT_KEY_SQL = "WITH" + KEPT_PAGES_SQL + """
+SELECT doc_key, count(*) AS n_pages, count(DISTINCT target) AS n_spellings
+FROM kept GROUP BY doc_key
+"""
+
+RESOLVE_TARGET_SQL = """
+SELECT page_id, revision_id, title, coalesce(redirect._title, title) AS target_title
+FROM page_records WHERE ns = 0
+"""
+
+FILTER_NAMESPACE_SQL = """
+SELECT page_id, revision_id, title, redirect._title AS redirect_title
+FROM page_records WHERE ns = 0
+"""
+
+EXTRACT_REDIRECT_SQL = """
+SELECT page_id, revision_id, redirect._title AS redirect_title,
+       redirect._title IS NOT NULL AS is_redirect
+FROM page_records
+"""
+
+EXTRACT_REVISION_SQL = """
+SELECT page_id, revision_id, CAST(coalesce(len(revision), 0) AS INTEGER) AS n_revisions,
+       revision[-1].timestamp AS ts, revision[-1].format AS format,
+       CASE WHEN regexp_matches(revision[-1].text, '^\\s*$') THEN NULL
+            ELSE revision[-1].text END AS body
+FROM page_records
+"""
+
+RAW_LIST_RELOAD_SQL = "WITH" + KEPT_PAGES_SQL + """, k AS (
+  SELECT doc_key, arg_min(rt IS NOT NULL, seq) AS first_red,
+         count(*) FILTER (WHERE rt IS NOT NULL) AS n_red,
+         count(*) FILTER (WHERE rt IS NULL) AS n_art
+  FROM kept GROUP BY doc_key)
+SELECT doc_key, n_red + CASE WHEN first_red THEN 1 ELSE 0 END AS redirects_after_1,
+       2 * n_red + CASE WHEN first_red THEN 1 ELSE 0 END AS redirects_after_2,
+       1 + n_red + 2 * n_art AS inputs_after_1, 1 + 2 * n_red + 4 * n_art AS inputs_after_2,
+       true AS distinct_same
+FROM k
+"""

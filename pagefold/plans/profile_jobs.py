@@ -87,3 +87,88 @@ def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Articles to resend in the next export."""
     return delivery.retry_queue(read_table(spark, folder, "bulk_replies"))
+
+
+# Reference SQL (DuckDB) for the results above.
+NAMESPACE_SUMMARY_SQL = """
+SELECT ns, count(*) AS rows, count(DISTINCT page_id) AS pages,
+       count(redirect._title) AS redirects, count(*) FILTER (WHERE title IS NULL) AS no_title
+FROM page_records GROUP BY ns
+"""
+
+BODY_LENGTH_SUMMARY_SQL = """
+WITH a AS (
+  SELECT dump, CASE WHEN regexp_matches(revision[-1].text, '^\\s*$') THEN NULL
+                    ELSE length(revision[-1].text) END AS chars
+  FROM page_records WHERE ns = 0 AND redirect._title IS NULL)
+SELECT dump, count(*) AS pages, count(*) FILTER (WHERE chars IS NULL) AS null_bodies,
+       CAST(coalesce(sum(chars), 0) AS BIGINT) AS total_chars, CAST(max(chars) AS BIGINT) AS max_chars
+FROM a GROUP BY dump
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH s AS (SELECT dump, min(arrived) AS start FROM page_records GROUP BY dump)
+SELECT p.page_id, p.revision_id, p.dump,
+       CAST(floor((epoch_us(p.arrived) - epoch_us(s.start)) / 1000000) AS BIGINT) AS delay_seconds
+FROM page_records p JOIN s USING (dump)
+WHERE epoch_us(p.arrived) - epoch_us(s.start) > 86400000000
+"""
+
+DUPLICATE_PAGES_SQL = """
+SELECT page_id, count(*) AS rows,
+       count(DISTINCT (page_id, title, ns, redirect, revision, revision_id, dump, arrived))
+         AS distinct_rows,
+       count(DISTINCT revision_id) AS versions, count(DISTINCT title) AS titles
+FROM page_records GROUP BY page_id HAVING count(*) > 1
+"""
+
+HOT_KEY_SHARE_SQL = """
+WITH kept AS (
+  SELECT lower(replace(coalesce(redirect._title, title), 'İ', 'i' || chr(775))) AS doc_key
+  FROM page_records WHERE ns = 0 AND coalesce(redirect._title, title) IS NOT NULL),
+c AS (SELECT doc_key, count(*) AS rows FROM kept GROUP BY doc_key)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, doc_key) AS INTEGER) AS rank, doc_key, rows,
+       rows / (SELECT count(*) FROM kept) AS share
+FROM c ORDER BY rows DESC, doc_key LIMIT 10
+"""
+
+ARTICLES_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', "timestamp") AS DATE) AS month, count(*) AS articles,
+       count(body) AS with_body, avg(length(body)) AS avg_body_chars
+FROM prior_articles WHERE has_article GROUP BY 1
+"""
+
+DELIVERY_BY_BATCH_SQL = """
+WITH r AS (SELECT DISTINCT * FROM bulk_replies)
+SELECT batch_no, count(*) AS items,
+       count(*) FILTER (WHERE status IN (200, 201)) AS ok,
+       count(*) FILTER (WHERE status IN (400, 409)) AS rejected,
+       count(*) FILTER (WHERE status IN (429, 500, 503)) AS retryable,
+       count(*) FILTER (WHERE status IS NULL) AS timed_out,
+       count(*) FILTER (WHERE attempt > 1) AS retries,
+       min(replied) AS first_reply, max(replied) AS last_reply
+FROM r GROUP BY batch_no
+"""
+
+DELIVERY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM bulk_replies),
+f AS (
+  SELECT doc_key, count(DISTINCT reply_id) AS attempts,
+         count(DISTINCT reply_id) FILTER (WHERE status IS NULL OR status NOT IN (200, 201))
+           AS failures,
+         arg_max({'s': status, 'e': error}, (attempt, replied, reply_id)) AS fin
+  FROM r GROUP BY doc_key)
+SELECT doc_key, attempts, failures, coalesce(fin.s IN (200, 201), false) AS delivered,
+       fin.s AS final_status, fin.e AS final_error
+FROM f
+"""
+
+RETRY_QUEUE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM bulk_replies),
+f AS (
+  SELECT doc_key, count(DISTINCT reply_id) AS attempts,
+         arg_max({'s': status, 'e': error}, (attempt, replied, reply_id)) AS fin
+  FROM r GROUP BY doc_key)
+SELECT doc_key, fin.s AS status, fin.e AS error, attempts
+FROM f WHERE fin.s IS NULL OR fin.s IN (429, 500, 503)
+"""
