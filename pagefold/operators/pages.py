@@ -128,3 +128,36 @@ def page_updates(pages: DataFrame) -> DataFrame:
         blank_to_null(F.col("text")).alias("body"),
         "ts", "format",
     )
+
+
+# Target of the redirect markup at the start of a redirect page's wikitext:
+# "#REDIRECT [[Target]]" (any case, optional colon, anchors and labels cut).
+REDIRECT_MARKUP = r"(?is)^\s*#redirect\s*:?\s*\[\[\s*([^\]\|#]*?)\s*(?:[#\|][^\]]*)?\]\]"
+
+
+def redirect_text_mismatch(pages: DataFrame) -> DataFrame:
+    """Redirect pages whose wikitext target disagrees with their redirect element.
+
+    The load files a redirect by its ``<redirect title=...>`` element and
+    never reads the text. A redirect whose last revision has text but no
+    ``#REDIRECT [[...]]`` markup (``no_markup``), or markup naming another
+    title (``other_target``), is stale or broken. Titles are compared with
+    the first letter case-insensitive and underscores read as spaces, as wiki
+    links are. Pages without text are not judged.
+    """
+    red = filter_namespace(pages).where(is_redirect())
+    text = blank_to_null(last_revision()["text"])
+    marked = F.regexp_extract(text, REDIRECT_MARKUP, 1)
+    text_target = F.when(text.rlike(REDIRECT_MARKUP), marked)
+
+    def canonical(c: Column) -> Column:
+        spaced = F.trim(F.regexp_replace(c, "_", " "))
+        return F.concat(F.upper(F.substring(spaced, 1, 1)), F.substring(spaced, 2, 1 << 30))
+
+    out = red.where(text.isNotNull()).select(
+        "page_id", "revision_id", "title", redirect_title().alias("redirect_title"),
+        text_target.alias("text_target"))
+    problem = (F.when(F.col("text_target").isNull(), F.lit("no_markup"))
+               .when(canonical(F.col("text_target")) != canonical(F.col("redirect_title")),
+                     F.lit("other_target")))
+    return out.withColumn("problem", problem).where(F.col("problem").isNotNull())

@@ -193,3 +193,8 @@ SELECT doc_key, n_red + CASE WHEN first_red THEN 1 ELSE 0 END AS redirects_after
        true AS distinct_same
 FROM k
 """
+
+
+def redirect_text_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Redirect pages whose wikitext target disagrees with their redirect element."""
+    return pages.redirect_text_mismatch(read_pages(spark, folder))
