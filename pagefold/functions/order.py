@@ -2,8 +2,10 @@
 
 Merging is order dependent: the last article wins and the first page fixes
 the autocomplete label. Order is a sortable struct so it can drive
-``max_by``/``min_by`` and ``array_sort`` without a global sort. Equal keys only
-occur for exact copies, which the trailing hash makes deterministic anyway.
+``max_by``/``min_by`` and ``array_sort`` without a global sort. Title and
+target break the remaining ties; rows equal in all of these are in practice
+exact copies, for which the choice does not matter. The order never reads
+revision text, so jobs that need no content never scan it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ def arrival_seq() -> Column:
         F.col("revision_id").alias("revision_id"),
         F.col("title").alias("tie_title"),
         F.col("redirect._title").alias("tie_redirect"),
-        F.xxhash64(F.col("revision")).alias("tie_revision"),
     )
 
 

@@ -150,19 +150,35 @@ def document_key_counts(kept: DataFrame) -> DataFrame:
     )
 
 
+def distinct_alias_counts(kept: DataFrame) -> DataFrame:
+    """Distinct alias titles per key, counted in two narrow steps.
+
+    Deduplicating ``(doc_key, title)`` first spreads a hot key's aliases over
+    many tasks; only one row per distinct alias reaches the per-key count.
+    """
+    aliases = kept.where(F.col("is_redirect") & F.col("title").isNotNull())
+    return (aliases.select("doc_key", "title").distinct()
+            .groupBy("doc_key").agg(F.count(F.lit(1)).alias("n_redirects")))
+
+
 def most_aliased(kept: DataFrame, seq: str = "seq") -> DataFrame:
-    """Per key: displayed title, distinct alias titles and body length in code points."""
+    """Per key: displayed title, distinct alias titles and body length in code points.
+
+    The winner's text goes through one partial aggregation and one shuffle;
+    the alias count runs over narrow columns and joins back on ``doc_key``.
+    """
     article = ~F.col("is_redirect")
-    out = kept.groupBy("doc_key").agg(
-        F.max_by(F.struct("title", "text"), F.when(article, F.col(seq))).alias("w"),
+    per_key = kept.groupBy("doc_key").agg(
+        F.max_by(F.struct("title", F.length("text").alias("chars")),
+                 F.when(article, F.col(seq))).alias("w"),
         F.min_by("target", seq).alias("first_target"),
-        F.count_distinct(F.when(F.col("is_redirect"), F.col("title"))).alias("n_redirects"),
     )
-    return out.select(
+    counts = distinct_alias_counts(kept)
+    return per_key.join(counts, "doc_key", "left").select(
         "doc_key",
         F.coalesce(F.col("w.title"), F.col("first_target")).alias("doc_title"),
-        F.col("n_redirects").cast("bigint").alias("n_redirects"),
-        F.length("w.text").cast("bigint").alias("body_chars"),
+        F.coalesce("n_redirects", F.lit(0)).cast("bigint").alias("n_redirects"),
+        F.col("w.chars").cast("bigint").alias("body_chars"),
     )
 
 
