@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 
 def unicode_lower(c: Column) -> Column:
-    """Unicode full lower case without locale and without context rules.
+    """Unicode full lower case, without locale-specific rules.
 
-    Spark's ``lower`` already applies the full mappings (``İ`` becomes ``i``
-    plus a combining dot), but it also turns a word-final capital sigma into
-    ``ς``. Keys must not depend on a letter's position, so capital sigma is
-    mapped to ``σ`` first.
+    Spark's ``lower`` applies the full mappings: ``İ`` becomes ``i`` plus a
+    combining dot, and a word-final capital sigma becomes ``ς``, so
+    ``ΟΔΟΣ`` and ``Οδος`` share a key. It follows the JVM's default locale,
+    which must not be a Turkish, Azeri or Lithuanian one.
     """
-    return F.lower(F.replace(c, F.lit("Σ"), F.lit("σ")))
+    return F.lower(c)
 
 
 def redirect_title(page_redirect: str = "redirect") -> Column:

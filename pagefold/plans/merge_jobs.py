@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.operators import merge, pages
+from pagefold.plans import duckdb_lower
 from pagefold.tables import read_pages
 
 
@@ -97,7 +98,7 @@ def raw_list_reload(spark: SparkSession, folder: str) -> DataFrame:
 KEPT_PAGES_SQL = """
 kept AS (
   SELECT *, redirect._title AS rt, coalesce(redirect._title, title) AS target,
-         lower(replace(coalesce(redirect._title, title), 'İ', 'i' || chr(775))) AS doc_key,
+         """ + duckdb_lower("coalesce(redirect._title, title)") + """ AS doc_key,
          (arrived, page_id, revision_id) AS seq
   FROM page_records
   WHERE ns = 0 AND coalesce(redirect._title, title) IS NOT NULL)
@@ -114,7 +115,7 @@ FROM kept GROUP BY doc_key
 
 STUB_DOCUMENTS_SQL = "WITH" + KEPT_PAGES_SQL + """
 SELECT doc_key, arg_min(target, seq) AS title, count(*) AS n_redirect_pages,
-       coalesce(bool_or(lower(replace(title, 'İ', 'i' || chr(775))) = doc_key), false)
+       coalesce(bool_or(""" + duckdb_lower("title") + """ = doc_key), false)
          AS self_loop
 FROM kept GROUP BY doc_key HAVING bool_and(rt IS NOT NULL)
 """

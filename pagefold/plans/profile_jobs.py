@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagefold.operators import delivery, pages, profile, sketches
+from pagefold.plans import duckdb_lower
 from pagefold.tables import read_pages, read_table
 
 
@@ -124,7 +125,7 @@ FROM page_records GROUP BY page_id HAVING count(*) > 1
 
 HOT_KEY_SHARE_SQL = """
 WITH kept AS (
-  SELECT lower(replace(coalesce(redirect._title, title), 'İ', 'i' || chr(775))) AS doc_key
+  SELECT """ + duckdb_lower("coalesce(redirect._title, title)") + """ AS doc_key
   FROM page_records WHERE ns = 0 AND coalesce(redirect._title, title) IS NOT NULL),
 c AS (SELECT doc_key, count(*) AS rows FROM kept GROUP BY doc_key)
 SELECT CAST(row_number() OVER (ORDER BY rows DESC, doc_key) AS INTEGER) AS rank, doc_key, rows,

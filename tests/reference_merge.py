@@ -13,7 +13,7 @@ ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")
 
 
 def lower(text: str) -> str:
-    return text.replace("Σ", "σ").lower()
+    return text.lower()
 
 
 def blank(text):
