@@ -3,13 +3,3 @@
 Every job takes ``(spark, folder)`` and returns a lazy DataFrame, so callers
 decide whether to write, count or inspect it.
 """
-
-
-def duckdb_lower(expr: str) -> str:
-    """DuckDB SQL for Unicode full lower case of ``expr``.
-
-    DuckDB's ``lower`` maps ``İ`` to a plain ``i`` and never produces a final
-    sigma; these rewrites give the full mapping for both.
-    """
-    return (f"lower(regexp_replace(replace({expr}, 'İ', 'i' || chr(775)), "
-            r"'(\pL)Σ(\PL|$)', '\1ς\2', 'g'))")
