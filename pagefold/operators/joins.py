@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def fits(side: DataFrame, max_rows: int) -> bool:
+    """Whether ``side`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return side.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(side: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of ``side`` only when it holds at most ``max_rows`` rows.
 
@@ -13,6 +18,6 @@ def bounded_broadcast(side: DataFrame, max_rows: int) -> DataFrame:
     returned unhinted, so Spark plans a shuffle join (or broadcasts it anyway
     if adaptive execution measures it small enough).
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
+    if fits(side, max_rows):
         return F.broadcast(side)
     return side
