@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagefold.operators import delivery, pages, profile, sketches
+from pagefold.plans.merge_jobs import KEPT_PAGES_SQL
 from pagefold.tables import read_pages, read_table
 
 
@@ -28,6 +29,11 @@ def hot_key_share(spark: SparkSession, folder: str) -> DataFrame:
     return profile.hot_key_share(pages.keyed_pages(read_pages(spark, folder), False))
 
 
+def alias_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Document keys per band of distinct alias counts, to size lists and spot hubs."""
+    return profile.alias_fanout(pages.keyed_pages(read_pages(spark, folder), False))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Rows arriving more than a day after the rest of their dump file."""
     return profile.late_arrivals(read_pages(spark, folder))
@@ -172,3 +178,13 @@ f AS (
 SELECT doc_key, fin.s AS status, fin.e AS error, attempts
 FROM f WHERE fin.s IS NULL OR fin.s IN (429, 500, 503)
 """
+
+ALIAS_FANOUT_SQL = "WITH" + KEPT_PAGES_SQL + """, per_key AS (
+  SELECT doc_key, count(DISTINCT title) FILTER (WHERE rt IS NOT NULL) AS n
+  FROM kept GROUP BY doc_key)
+SELECT CASE WHEN n = 0 THEN '0' WHEN n = 1 THEN '1' WHEN n <= 10 THEN '2-10'
+            WHEN n <= 100 THEN '11-100' ELSE '101+' END AS band,
+       min(n) AS min_aliases, max(n) AS max_aliases, count(*) AS keys,
+       CAST(sum(n) AS BIGINT) AS aliases
+FROM per_key GROUP BY band
+"""
