@@ -11,15 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Capital letters whose lower case differs between locales in Java (Turkish,
+# Azeri, Lithuanian), with their lower case under no locale. Mapping them
+# first makes ``lower`` give the same result on every JVM.
+LOCALE_SENSITIVE_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZÌÍĨĮ"
+LOCALE_SENSITIVE_LOWER = "abcdefghijklmnopqrstuvwxyzìíĩį"
+DOTTED_CAPITAL_I = "İ"
+DOTTED_CAPITAL_I_LOWER = "i\u0307"
+
+
 def unicode_lower(c: Column) -> Column:
     """Unicode full lower case without locale and without context rules.
 
-    Spark's ``lower`` already applies the full mappings (``İ`` becomes ``i``
-    plus a combining dot), but it also turns a word-final capital sigma into
-    ``ς``. Keys must not depend on a letter's position, so capital sigma is
-    mapped to ``σ`` first.
+    Spark's ``lower`` applies the full mappings (``İ`` becomes ``i`` plus a
+    combining dot), but it follows the JVM's default locale, where Turkish
+    lower-cases ``I`` to ``ı``, and it turns a word-final capital sigma into
+    ``ς``. The letters a locale treats specially are mapped to their lower
+    case under no locale first, and capital sigma to ``σ``, so a key never
+    depends on the JVM's settings or on a letter's position.
     """
-    return F.lower(F.replace(c, F.lit("Σ"), F.lit("σ")))
+    fixed = F.translate(c, LOCALE_SENSITIVE_UPPER, LOCALE_SENSITIVE_LOWER)
+    fixed = F.replace(fixed, F.lit(DOTTED_CAPITAL_I), F.lit(DOTTED_CAPITAL_I_LOWER))
+    return F.lower(F.replace(fixed, F.lit("Σ"), F.lit("σ")))
 
 
 def redirect_title(page_redirect: str = "redirect") -> Column:
