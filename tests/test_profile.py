@@ -28,3 +28,35 @@ def test_duplicate_pages_compare_whole_rows(spark):
            .collect()}
     assert set(got) == {1}
     assert (got[1].rows, got[1].distinct_rows, got[1].versions, got[1].titles) == (7, 6, 2, 2)
+
+
+def test_stale_last_revision(spark):
+    t = dt.datetime(2024, 6, 1)
+
+    def rev(ts):
+        return {"timestamp": ts, "format": "text/x-wiki", "text": "made-up text"}
+
+    rows = [
+        # newest is the first element; the last is older
+        (1, "A", 0, None, [rev("2024-03-01T00:00:00Z"), rev("2024-01-01T00:00:00Z")], 1, "d", t),
+        # the last element is invalid while another is valid
+        (2, "B", 0, None, [rev("2024-01-01T00:00:00Z"), rev("2024-02-30T10:00:00Z")], 2, "d", t),
+        # ties: the newest time appears twice; the later position counts
+        (3, "C", 0, None, [rev("2024-05-01T00:00:00Z"), rev("2024-05-01T00:00:00Z"),
+                           rev("2024-04-01T00:00:00Z")], 3, "d", t),
+        # the last element is the newest: not stale
+        (4, "D", 0, None, [rev("2024-01-01T00:00:00Z"), rev("2024-06-01T00:00:00Z")], 4, "d", t),
+        # no valid time at all, an empty list and a null list
+        (5, "E", 0, None, [rev("yesterday"), rev(None)], 5, "d", t),
+        (6, "F", 0, None, [], 6, "d", t),
+        (7, "G", 0, None, None, 7, "d", t),
+        # an exact copy of page 1 counts once
+        (1, "A", 0, None, [rev("2024-03-01T00:00:00Z"), rev("2024-01-01T00:00:00Z")], 1, "d", t),
+    ]
+    got = {r.page_id: (r.last_ts, r.newest_ts, r.newest_pos)
+           for r in profile.stale_last_revision(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {
+        1: (dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1), 1),
+        2: (None, dt.datetime(2024, 1, 1), 1),
+        3: (dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1), 2),
+    }
