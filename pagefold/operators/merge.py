@@ -1,12 +1,14 @@
 """The per-key merge: many pages become one search document.
 
-Every page of a key is folded into one document by a single ``groupBy`` on
+Every page of a key is folded into one document by a ``groupBy`` on
 ``doc_key``. Order-dependent parts never rely on the order rows reach an
 aggregate: the first page is ``min_by`` of the arrival order, the winning
 article is ``max_by`` over articles only, and raw lists are sorted by that
-order after collection. ``min_by``/``max_by`` and ``collect_set`` combine
-map-side, so a hot key reaches the shuffle as one partial row per task; only
-raw lists, which hold one entry per page by definition, travel in full.
+order after collection. ``min_by`` and ``max_by`` combine map-side, so a hot
+key reaches the shuffle as one partial row per task. Distinct lists are built
+apart from distinct ``(key, title)`` pairs, which spread a hot key's titles
+over many tasks, and joined back on ``doc_key``; only raw lists, which hold
+one entry per page by definition, travel in full.
 
 Merge rules, per key, with ``ev`` its pages in order and the winner its last
 article:
@@ -50,7 +52,9 @@ def summarise_keys(kept: DataFrame, lists: str = "distinct", seq: str = "seq") -
     """Partial merge state per key: first page, winner and alias lists.
 
     ``kept`` holds keyed pages (see ``operators.pages.keyed_pages``) with an
-    order column ``seq``. The body travels only inside the winner struct.
+    order column ``seq``. The body travels only inside the winner struct, in
+    the one shuffle that carries text; distinct-mode lists come from narrow
+    title pairs (``distinct_title_lists``) joined on ``doc_key``.
     """
     order = F.col(seq)
     article = ~F.col("is_redirect")
@@ -62,17 +66,35 @@ def summarise_keys(kept: DataFrame, lists: str = "distinct", seq: str = "seq") -
                  F.when(article, order)).alias("winner"),
     ]
     if lists == "distinct":
-        aggs += [
-            F.array_sort(F.collect_set(F.when(F.col("is_redirect"), F.col("title"))))
-             .alias("redirect_titles"),
-            F.array_sort(F.collect_set("title")).alias("input_titles"),
-        ]
-    elif lists == "raw":
+        per_key = kept.groupBy("doc_key").agg(*aggs)
+        return per_key.join(distinct_title_lists(kept), "doc_key", "left").select(
+            "doc_key", "first", "winner",
+            F.coalesce("redirect_titles", _no_strings()).alias("redirect_titles"),
+            F.coalesce("input_titles", _no_strings()).alias("input_titles"))
+    if lists == "raw":
         aggs.append(F.array_sort(F.collect_list(
             F.struct(order.alias("seq"), "title", "is_redirect"))).alias("ev"))
-    else:
-        raise ValueError(f"unknown list mode {lists!r}")
-    return kept.groupBy("doc_key").agg(*aggs)
+        return kept.groupBy("doc_key").agg(*aggs)
+    raise ValueError(f"unknown list mode {lists!r}")
+
+
+def distinct_title_lists(kept: DataFrame) -> DataFrame:
+    """Per key: sorted distinct alias titles and sorted distinct titles of all pages.
+
+    Distinct ``(doc_key, title, is_redirect)`` triples come first, shuffled on
+    all three columns, so a hub key's titles spread over many tasks and each
+    title reaches the per-key sets once; the final merge of a key's sets then
+    handles only its distinct titles, however many pages the key has.
+    """
+    triples = (kept.where(F.col("title").isNotNull())
+               .select("doc_key", "title", "is_redirect").distinct())
+    # collect_list, not collect_set: the triples are already distinct, and a
+    # set would let the optimizer drop the distinct step as redundant.
+    return triples.groupBy("doc_key").agg(
+        F.array_sort(F.collect_list(F.when(F.col("is_redirect"), F.col("title"))))
+         .alias("redirect_titles"),
+        F.array_sort(F.array_distinct(F.collect_list("title"))).alias("input_titles"),
+    )
 
 
 def _raw_lists(first: Column, ev: Column) -> tuple[Column, Column]:

@@ -34,11 +34,22 @@ def test_pages_are_parsed_once(spark, tmp_path):
 
 
 def test_merge_shuffles_once_and_prunes_the_scan(spark, sf001):
-    articles = merge.build_articles(pages.keyed_pages(read_pages(spark, sf001)))
-    plan = _plan(articles)
+    kept = pages.keyed_pages(read_pages(spark, sf001))
+    plan = _plan(merge.build_articles(kept, lists="raw"))
     assert len(re.findall(r"Exchange hashpartitioning\(doc_key", plan)) == 1
     assert len(re.findall(r"Exchange ", plan)) == 1
     assert "Python" not in plan
     assert "EqualTo(ns,0)" in plan
     scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert "title#" in scanned and "dump#" not in scanned
+
+
+def test_distinct_lists_keep_text_out_of_their_shuffles(spark, sf001):
+    kept = pages.keyed_pages(read_pages(spark, sf001))
+    plan = _plan(merge.build_articles(kept, lists="distinct"))
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    # One scan reads revisions for the winner; the title lists read none.
+    assert sorted("revision#" in cols for cols in scans) == [False, True]
+    # The title pairs are deduplicated before the per-key lists are built.
+    assert re.search(r"Exchange hashpartitioning\(doc_key#\d+, title#\d+, is_redirect", plan)
+    assert "Python" not in plan
