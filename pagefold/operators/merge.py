@@ -132,13 +132,26 @@ def build_articles(kept: DataFrame, lists: str = "distinct", seq: str = "seq") -
     return articles_from_summary(summarise_keys(kept, lists, seq), lists)
 
 
+def sorted_distinct(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per key: its distinct non-null values of ``value``, sorted, as ``name``.
+
+    Distinct ``(key, value)`` pairs come first, shuffled on both columns, so a
+    hot key's values spread over many tasks and each reaches the key's list
+    once. ``collect_list`` (not ``collect_set``) keeps the optimizer from
+    dropping the distinct step as redundant.
+    """
+    pairs = rows.where(F.col(value).isNotNull()).select(key, value).distinct()
+    return pairs.groupBy(key).agg(F.array_sort(F.collect_list(value)).alias(name))
+
+
 def collect_redirects(kept: DataFrame) -> DataFrame:
     """Per key with at least one redirect: sorted distinct alias titles, page count."""
     red = kept.where("is_redirect")
-    return red.groupBy("doc_key").agg(
-        F.array_sort(F.collect_set("title")).alias("redirects"),
-        F.count(F.lit(1)).alias("n_redirect_pages"),
-    )
+    counts = red.groupBy("doc_key").agg(F.count(F.lit(1)).alias("n_redirect_pages"))
+    titles = sorted_distinct(red, "doc_key", "title", "redirects")
+    return counts.join(titles, "doc_key", "left").select(
+        "doc_key", F.coalesce("redirects", _no_strings()).alias("redirects"),
+        "n_redirect_pages")
 
 
 def collect_suggestions(kept: DataFrame, seq: str = "seq") -> DataFrame:
@@ -147,12 +160,15 @@ def collect_suggestions(kept: DataFrame, seq: str = "seq") -> DataFrame:
     ``n_inputs_raw`` is the length the raw input list would have: the seed
     title, one per redirect and two per article.
     """
-    return kept.groupBy("doc_key").agg(
-        F.array_sort(F.collect_set("title")).alias("input"),
+    per_key = kept.groupBy("doc_key").agg(
         F.min_by("target", seq).alias("output"),
         (F.lit(1) + F.count_if(F.col("is_redirect"))
          + 2 * F.count_if(~F.col("is_redirect"))).cast("bigint").alias("n_inputs_raw"),
     )
+    titles = sorted_distinct(kept, "doc_key", "title", "input")
+    return per_key.join(titles, "doc_key", "left").select(
+        "doc_key", F.coalesce("input", _no_strings()).alias("input"), "output",
+        "n_inputs_raw")
 
 
 def last_article_wins(kept: DataFrame, seq: str = "seq") -> DataFrame:
@@ -220,12 +236,12 @@ def stub_documents(kept: DataFrame, seq: str = "seq") -> DataFrame:
 def case_collisions(kept: DataFrame, seq: str = "seq") -> DataFrame:
     """Keys whose articles carry several spellings, and the spelling that wins."""
     arts = kept.where(~F.col("is_redirect"))
-    out = arts.groupBy("doc_key").agg(
-        F.array_sort(F.collect_set("title")).alias("titles"),
+    per_key = arts.groupBy("doc_key").agg(
         F.max_by("title", seq).alias("winner"),
         F.count(F.lit(1)).alias("n_pages"),
     )
-    return out.where(F.size("titles") >= 2)
+    titles = sorted_distinct(arts, "doc_key", "title", "titles").where(F.size("titles") >= 2)
+    return titles.join(per_key, "doc_key").select("doc_key", "titles", "winner", "n_pages")
 
 
 def phased_pages(kept: DataFrame, phases: list[str]) -> DataFrame:
