@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.llm import (
-    license_scan, line_dedup, quality_ledger, sharding, source_mix)
+    language_id, license_scan, line_dedup, near_dedup, piece_encoding, quality_ledger, secret_scan,
+    sharding, source_mix, vector_dedup)
 from pagefold.tables import read_table
 
 
@@ -46,3 +49,50 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings that carry the same label."""
+    return vector_dedup.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document and whether it is the one to keep."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.learn(docs.where(~held_out))
+    guessed = language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return guessed.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def piece_digests(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Token count and digests of every document's ids and of the text they decode to.
+
+    ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    model = piece_encoding.read_model(
+        model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, folder, "documents")
+    ids = docs.select("doc_id", piece_encoding.encode_pieces(F.col("text"), model).alias("ids"))
+    texts = ids.select("doc_id", "ids", piece_encoding.decode_pieces(F.col("ids"), model).alias("decoded"))
+    return texts.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the certain ones, all spans."""
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.STRONG))
+    return found.select("doc_id", *[count(kind) for kind in secret_scan.STRONG],
+                        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
