@@ -26,6 +26,10 @@ KEPT = 2            # k-mers in a sketch
 PER_BAND = 3        # sketches in a band
 BANDS = 20
 SIMILARITY = 0.8    # 1 - edit distance / words of the longer text
+# Of the 60 sketches' single bits, 11 differ on average between texts that share
+# 0.8 of their k-mers, and 30 between unrelated ones. More than 22 differ for
+# fewer than one in 10,000 of the former.
+MAX_BITS_APART = 22
 _SEED = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 20    # hashes computed at once
 
@@ -47,10 +51,13 @@ def _occurrences(kmers: np.ndarray) -> np.ndarray:
 
 
 def order_min_hash(words: np.ndarray, bands: int = BANDS, per_band: int = PER_BAND,
-                   kept: int = KEPT, k: int = KMER) -> np.ndarray:
-    """Band values of a text given the hashes of its words (none for no words)."""
+                   kept: int = KEPT, k: int = KMER) -> tuple[np.ndarray, int]:
+    """Band values of a text given the hashes of its words (none for no words).
+
+    Also returns one bit of each sketch: texts that are alike differ in few of them.
+    """
     if not len(words):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     words = words.astype(np.uint64)
     k = min(k, len(words))
     n = len(words) - k + 1
@@ -71,20 +78,26 @@ def order_min_hash(words: np.ndarray, bands: int = BANDS, per_band: int = PER_BA
                 at[low:low + step, i] = best = hashed.argmin(axis=1)
                 hashed[rows, best] = np.iinfo(np.uint64).max
         at.sort(axis=1)
-        value = np.zeros(bands, np.uint64)
-        for column in kmers[at].reshape(bands, per_band * size).T:
+        sketches = np.zeros(total, np.uint64)
+        for column in kmers[at].T:
+            sketches = _mix(sketches * np.uint64(_SEED) + column)
+        value = np.arange(bands, dtype=np.uint64)
+        for column in sketches.reshape(bands, per_band).T:
             value = _mix(value * np.uint64(_SEED) + column)
-    return value.astype(np.int64)
+    bits = np.packbits((sketches[:63] >> np.uint64(40) & np.uint64(1)).astype(np.uint8), bitorder="little")
+    return value.astype(np.int64), int.from_bytes(bits.tobytes(), "little")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = batch.column("words")
         flat, ends = words.values.to_numpy(zero_copy_only=False), words.offsets.to_numpy()
-        bands = [order_min_hash(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-        keep = [batch.column(name) for name in ("doc_id", "text_key")]
-        yield pa.RecordBatch.from_arrays(
-            [*keep, pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "text_key", "bands"])
+        found = [order_min_hash(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), batch.column("text_key"),
+            pa.array(np.diff(ends), pa.int32()), pa.array([bits for _, bits in found], pa.int64()),
+            pa.array([bands for bands, _ in found], pa.list_(pa.int64()))],
+            names=["doc_id", "text_key", "n_words", "bits", "bands"])
 
 
 def _symbols(words: Column) -> Column:
@@ -127,34 +140,42 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Equal texts are compared once. In each bucket of equal bands all texts are
     aligned with the bucket's first; only those that differ from it are then
-    aligned with every text of the bucket, so a bucket of near copies costs one
-    alignment per text, whatever its size, and no link found is lost.
+    aligned with those texts of the bucket whose length and sketches allow it.
+    So a bucket of near copies costs one alignment per text, whatever its size,
+    and texts that merely share a passage cost hardly any.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     keyed = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.md5("text").alias("text_key"), _word_hashes(F.col("text")).alias("words"))
+        "doc_id", F.unhex(F.md5("text")).alias("text_key"), _word_hashes(F.col("text")).alias("words"))
     sketched = keyed.mapInArrow(
-        _sketch, "doc_id long, text_key string, bands array<long>").where("size(bands) > 0").checkpoint()
-    texts = sketched.groupBy("text_key").agg(F.min("doc_id").alias("first_id"),
-                                             F.first("bands").alias("bands"))
-    members = texts.select("text_key", F.posexplode("bands").alias("band", "value"))
-    buckets = members.groupBy("band", "value").agg(
+        _sketch, "doc_id long, text_key binary, n_words int, bits long, bands array<long>"
+    ).where("size(bands) > 0").checkpoint()
+    texts = sketched.groupBy("text_key").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_words").alias("n_words"),
+        F.first("bits").alias("bits"), F.first("bands").alias("bands"))
+    members = texts.select("text_key", "n_words", "bits", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
         F.min("text_key").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    led = (members.join(buckets, ["band", "value"]).where("text_key != lead")
-           .select("band", "value", "text_key", "lead").checkpoint())
+    led = members.join(buckets, "bucket").where("text_key != lead").checkpoint()
 
     first = led.select(F.col("text_key").alias("a"), F.col("lead").alias("b")).distinct()
     needed = first.select(F.col("a").alias("text_key")).union(first.select("b")).distinct()
-    wanted = docs.select(F.md5("text").alias("text_key"), "text").join(needed, "text_key", "left_semi")
+    wanted = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(needed, "text_key", "left_semi")
     symbols = (wanted.dropDuplicates(["text_key"])
                .select("text_key", _symbols(_word_hashes(F.col("text"))).alias("symbols")).checkpoint())
     checked = _aligned(first, symbols, similarity).checkpoint()
 
     apart = checked.where("NOT same").select(F.col("a").alias("text_key"), F.col("b").alias("lead"))
-    odd = led.join(apart, ["text_key", "lead"]).select("band", "value", F.col("text_key").alias("a"))
-    rest = (odd.join(led.select("band", "value", F.col("text_key").alias("b")), ["band", "value"])
-            .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    odd = led.join(apart, ["text_key", "lead"]).select(
+        "bucket", F.col("text_key").alias("a"), F.col("n_words").alias("n_a"), F.col("bits").alias("bits_a"))
+    every = led.select("bucket", F.col("text_key").alias("b"), F.col("n_words").alias("n_b"),
+                       F.col("bits").alias("bits_b"))
+    close = ((F.col("a") != F.col("b"))
+             & (F.least("n_a", "n_b") >= F.floor(F.greatest("n_a", "n_b") * similarity))
+             & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS_APART))
+    rest = (odd.join(every, (odd["bucket"] == every["bucket"]) & close)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checked.where("same").select("a", "b").union(
         _aligned(rest, symbols, similarity).where("same").select("a", "b"))
 
