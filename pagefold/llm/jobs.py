@@ -78,10 +78,8 @@ def piece_digests(spark: SparkSession, folder: str, model_path: str | None = Non
     """
     model = piece_encoding.read_model(
         model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = read_table(spark, folder, "documents")
-    ids = docs.select("doc_id", piece_encoding.encode_pieces(F.col("text"), model).alias("ids"))
-    texts = ids.select("doc_id", "ids", piece_encoding.decode_pieces(F.col("ids"), model).alias("decoded"))
-    return texts.select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return piece_encoding.encode_pieces(docs, model, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

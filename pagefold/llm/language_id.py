@@ -73,7 +73,7 @@ class LanguageModel:
         return share / share.sum(axis=1, keepdims=True)
 
 
-def fit(texts: pd.Series, languages: pd.Series, rounds: int = 300) -> LanguageModel:
+def fit(texts: pd.Series, languages: pd.Series, rounds: int = 200) -> LanguageModel:
     """Learn one logistic classifier per bit by gradient descent with momentum."""
     names = sorted(languages.unique())
     codes = codewords(len(names))
@@ -81,12 +81,13 @@ def fit(texts: pd.Series, languages: pd.Series, rounds: int = 300) -> LanguageMo
     x = np.c_[x, np.ones(len(x), np.float32)]
     at = languages.map({name: i for i, name in enumerate(names)}).to_numpy()
     y = codes[at]
-    per_row = (1 / np.bincount(at)[at])[:, None] / len(names)
+    y = y.astype(np.float32)
+    per_row = (1 / np.bincount(at)[at])[:, None].astype(np.float32) / len(names)
     weights = np.zeros((x.shape[1], codes.shape[1]), np.float32)
     speed = np.zeros_like(weights)
     for _ in range(rounds):
         miss = -y * per_row / (1 + np.exp(y * (x @ weights)))
-        speed = 0.9 * speed - 20 * (x.T @ miss + 1e-6 * weights).astype(np.float32)
+        speed = np.float32(0.9) * speed - np.float32(20) * (x.T @ miss + np.float32(1e-6) * weights)
         weights += speed
     right = ((x @ weights) * y > 0).mean(axis=0)
     return LanguageModel(names, codes, weights, right / right.mean())

@@ -16,14 +16,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"            # how pieces write a space
 _NONE = np.iinfo(np.int32).max
 _LONG = 200                 # symbols beyond which a stretch is merged through a heap
-_CACHED_WORDS = 500_000     # distinct words a worker remembers at once
+_CACHED_WORDS = 250_000     # distinct words a worker remembers at once
+_PART_ROWS = 200            # texts encoded together
 
 codecs.register_error("replace_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -205,19 +206,48 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_pieces(text: Column, model: bytes) -> Column:
-    """``array<int>`` of token ids; a null or empty text has none."""
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            parts = [batch.iloc[i:i + 500] for i in range(0, len(batch), 500)]
-            ids = [x for part in parts for x in _codec(model).encode([t or "" for t in part])]
-            yield pd.Series(ids, index=batch.index, dtype=object)
-    return F.pandas_udf(encode, "array<int>")(text)
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+
 
+def encode_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
+    """Replace ``text`` by ``ids``, the token ids; with ``decoded``, add what they decode to.
 
-def decode_pieces(ids: Column, model: bytes) -> Column:
-    """Text of ``array<int>`` token ids; null ids give a null text."""
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    All other columns stay. A null or empty text has no ids and decodes to an
+    empty text. Tasks hand texts on in small parts, so memory does not grow
+    with the size of a batch.
+    """
+    own = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
+    made = [StructField("ids", ArrayType(IntegerType()))] + [StructField("decoded", StringType())] * decoded
+    schema = StructType([docs.schema[c] for c in own] + made)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model)
+        for batch in batches:
+            for low in range(0, batch.num_rows, _PART_ROWS):
+                part = batch.slice(low, _PART_ROWS)
+                ids = codec.encode([t or "" for t in part.column("text").to_pylist()])
+                columns = [part.column(c) for c in own] + [_lists(ids)]
+                if decoded:
+                    columns.append(pa.array([codec.decode(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+    return docs.select(*own, "text").mapInArrow(encode, schema)
+
+
+def decode_pieces(rows: DataFrame, model: bytes) -> DataFrame:
+    """Add ``decoded``, the text of the token ids in ``ids``; null ids give a null text."""
+    own = [c for c in rows.columns if c != "decoded"]
+    schema = StructType([rows.schema[c] for c in own] + [StructField("decoded", StringType())])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model)
         for batch in batches:
-            yield batch.map(lambda x: None if x is None else _codec(model).decode(x)).astype(object)
-    return F.pandas_udf(decode, "string")(ids)
+            for low in range(0, batch.num_rows, _PART_ROWS):
+                part = batch.slice(low, _PART_ROWS)
+                texts = [None if i is None else codec.decode(np.array(i, np.int32))
+                         for i in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in own), pa.array(texts, pa.string())], names=schema.names)
+    return rows.select(own).mapInArrow(decode, schema)
