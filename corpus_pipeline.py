@@ -45,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with their number."""
     model = piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids = docs.select("doc_id", "source", "lang",
-                      piece_encoding.encode_pieces(F.col("text"), model).alias("ids"))
+    ids = piece_encoding.encode_pieces(docs.select("doc_id", "source", "lang", "text"), model)
     return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
