@@ -251,14 +251,12 @@ def phased_pages(kept: DataFrame, phases: list[str]) -> DataFrame:
     phase position; ordering by ``(phase position, arrival)`` then replays
     the passes one after another without reading the input again.
     """
-    from pagefold.operators.pages import phase_keeps
-    for phase in phases:
-        phase_keeps(phase)
+    takes = {"simultaneous": F.lit(True), "redirects": F.col("is_redirect"), "full": ~F.col("is_redirect")}
     tagged = kept.select("*", F.posexplode(F.array(*[F.lit(p) for p in phases]))
                          .alias("phase_idx", "phase"))
     keep = F.lit(False)
     for phase in set(phases):
-        keep = keep | ((F.col("phase") == phase) & phase_keeps(phase))
+        keep = keep | ((F.col("phase") == phase) & takes[phase])
     return (tagged.where(keep)
             .withColumn("phase_pos", (F.col("phase_idx") + 1).cast("int"))
             .withColumn("seq", F.struct(F.col("phase_pos"), F.col("seq").alias("arrival"))))

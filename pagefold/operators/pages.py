@@ -131,8 +131,8 @@ def page_updates(pages: DataFrame) -> DataFrame:
 
 
 # Target of the redirect markup at the start of a redirect page's wikitext:
-# "#REDIRECT [[Target]]" (any case, optional colon, anchors and labels cut).
-REDIRECT_MARKUP = r"(?is)^\s*#redirect\s*:?\s*\[\[\s*([^\]\|#]*?)\s*(?:[#\|][^\]]*)?\]\]"
+# "#REDIRECT [[Target]]" (any case, optional colons, anchors and labels cut).
+REDIRECT_MARKUP = r"(?is)^\s*#redirect\s*:?\s*\[\[\s*:?\s*([^\]\|#]*?)\s*(?:[#\|][^\]]*)?\]\]"
 
 
 def redirect_text_mismatch(pages: DataFrame) -> DataFrame:

@@ -39,11 +39,14 @@ def plan_runs(load_runs: DataFrame) -> DataFrame:
 
 
 def require_valid_runs(plan: DataFrame) -> None:
-    """Raise ``ValueError`` naming every run whose phases or list mode are invalid."""
-    bad = [r.run_id for r in plan.where(~F.col("valid")).select("run_id")
-           .orderBy("run_id").limit(1000).collect()]
-    if bad:
-        raise ValueError(f"invalid load runs (unknown phase or list mode): {bad}")
+    """Raise ``ValueError`` if a run's phases or list mode are invalid.
+
+    The message names the first such run and their number; the rows of
+    :func:`plan_runs` that are not ``valid`` are the full list.
+    """
+    n, first = plan.where(~F.col("valid")).agg(F.count(F.lit(1)), F.min("run_id")).first()
+    if n:
+        raise ValueError(f"{n} load runs have an unknown phase or list mode, the first is run {first}")
 
 
 def run_phases(plan: DataFrame) -> DataFrame:

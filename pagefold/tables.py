@@ -12,9 +12,9 @@ def utc_timestamps(df: DataFrame) -> DataFrame:
 
     Stored tables keep UTC wall-clock times without a zone; the library works
     with instants so that time arithmetic and windows do not depend on how a
-    file was written.
+    file was written, nor on the session's time zone.
     """
-    cols = [F.col(f.name).cast("timestamp").alias(f.name)
+    cols = [F.concat(F.col(f.name).cast("string"), F.lit("Z")).cast("timestamp").alias(f.name)
             if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
             for f in df.schema.fields]
     return df.select(*cols)
