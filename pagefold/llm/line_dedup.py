@@ -91,12 +91,13 @@ class LineRuns:
                 "line", F.lit(True).alias(f"in_{i}"))
             keys = keys.join(known.hint("merge"), "line", "left")
             seen = seen | F.coalesce(F.col(f"in_{i}"), F.lit(False))
-        name, path = self._write(keys.select("line", "owner", "shared", seen.alias("seen")))
+        found = keys.select("line", "owner", "shared", seen.alias("seen"))
+        name, path = self._write(found)
         self._push(name)
 
         # Read as plain files: a bucketed side would keep Spark from splitting
         # the rows of a line that very many documents hold.
-        repeated = self.spark.read.parquet(path).where("seen or shared").select(
+        repeated = self.spark.read.schema(found.schema).parquet(path).where("seen or shared").select(
             "line", F.when(~F.col("seen"), F.col("owner")).alias("keeper"))
         dropped = (lines.join(repeated, "line")
                    .where(F.col("keeper").isNull() | (F.col("doc_id") != F.col("keeper")))

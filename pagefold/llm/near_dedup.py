@@ -134,9 +134,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     ``group_id`` is the smallest ``doc_id`` reachable over links between texts
     that are equal or at least ``similarity`` alike; ``kept`` marks that
-    document. Words are lower-cased and split at white space. Null texts and
-    texts without words link with nothing. A row without an id is kept and
-    forms its own group (null); rows that repeat an id share its group.
+    document. Words are lower-cased and split at white space. A text without
+    words links only with texts equal to it, a null text with nothing. A row
+    without an id is kept and forms its own group (null); rows that repeat an
+    id share its group.
 
     Equal texts are compared once. In each bucket of equal bands all texts are
     aligned with the bucket's first; only those that differ from it are then
@@ -146,11 +147,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    keyed = docs.where(F.col("doc_id").isNotNull()).select(
+    keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", F.unhex(F.md5("text")).alias("text_key"), _word_hashes(F.col("text")).alias("words"))
     sketched = keyed.mapInArrow(
         _sketch, "doc_id long, text_key binary, n_words int, bits long, bands array<long>"
-    ).where("size(bands) > 0").checkpoint()
+    ).checkpoint()
     texts = sketched.groupBy("text_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_words").alias("n_words"),
         F.first("bits").alias("bits"), F.first("bands").alias("bands"))

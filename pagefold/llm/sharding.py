@@ -39,7 +39,8 @@ def shard_documents(docs: DataFrame, size: Column, group: Column, shards: int =
     one per large group or bundle of small ones. Repeated rows are kept and get
     their own slots; an empty table gives an empty result.
     """
-    rows = docs.withColumns({"size": size.cast("long"), "_group": F.xxhash64(group)})
+    own = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    rows = docs.select(*own, size.cast("long").alias("size"), F.xxhash64(group).alias("_group"))
     groups = rows.groupBy("_group").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
     total, count = groups.agg(F.sum("bytes"), F.sum("n")).first()
     bundle = F.pmod(F.col("_group"), F.lit(shards * PARTS))
