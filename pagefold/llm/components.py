@@ -8,27 +8,40 @@ from pyspark.sql import functions as F
 from pagefold.session import shared_dir
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follow ``(id, component)`` to the end by pointer jumping."""
+    while True:
+        above = parents.select(F.col("id").alias("at"), F.col("component").alias("up"))
+        jumped = parents.join(above, parents["component"] == above["at"]).select(
+            "id", F.col("up").alias("component"), (F.col("up") != F.col("component")).alias("moved")).checkpoint()
+        parents = jumped.select("id", "component")
+        if jumped.where("moved").isEmpty():
+            return parents
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)``: the smallest id it reaches.
 
-    Each round an id takes the smallest label among its neighbours and then its
-    label's own label, which halves long chains. Rounds are cut with
-    checkpoint() in the shared folder. Hubs are safe: their neighbours' labels
-    are reduced to a minimum in every task before they are shuffled.
+    Each round every id points to its smallest neighbour, pointers are followed
+    to their ends, and the links are redrawn between those ends, so a group of
+    any size soon shrinks to one id. Rounds are cut with checkpoint() in the
+    shared folder. Hubs are safe: their neighbours are reduced to a minimum in
+    every task before they are shuffled.
     """
     shared_dir(links.sparkSession)
-    both = links.where("a != b").select("a", "b").union(
-        links.where("a != b").select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(
-        F.least(F.col("id"), F.min("b")).alias("component")).checkpoint()
+    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    edges = links.where("a != b").select(*ordered("a", "b")).distinct().checkpoint()
+    labels = None
     while True:
-        near = (both.join(labels, both["b"] == labels["id"])
-                .groupBy(both["a"].alias("id")).agg(F.min("component").alias("near")))
-        moved = labels.join(near, "id").select(
-            "id", F.col("component").alias("old"), F.least("component", "near").alias("to"))
-        ahead = labels.select(F.col("id").alias("to"), F.col("component").alias("next"))
-        step = moved.join(ahead, "to").select("id", "old", F.least("to", "next").alias("component"))
-        step = step.checkpoint()
-        labels = step.select("id", "component")
-        if step.where("component != old").isEmpty():
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        roots = _roots(both.groupBy(F.col("a").alias("id")).agg(
+            F.least(F.col("id"), F.min("b")).alias("component")).checkpoint())
+        ends = roots.select(F.col("id").alias("from"), F.col("component").alias("to"))
+        labels = roots if labels is None else labels.join(
+            ends, labels["component"] == ends["from"], "left").select(
+                "id", F.coalesce("to", "component").alias("component")).checkpoint()
+        edges = (edges.join(ends.select(F.col("from").alias("a"), F.col("to").alias("x")), "a")
+                 .join(ends.select(F.col("from").alias("b"), F.col("to").alias("y")), "b")
+                 .where("x != y").select(*ordered("x", "y")).distinct().checkpoint())
+        if edges.isEmpty():
             return labels
