@@ -50,6 +50,12 @@ def _occurrences(kmers: np.ndarray) -> np.ndarray:
     return out
 
 
+def _labelled(kmers: np.ndarray) -> np.ndarray:
+    """Hashes of the k-mers that tell repeated ones apart by their occurrence."""
+    with np.errstate(over="ignore"):
+        return _mix(kmers + np.uint64(_SEED) * _occurrences(kmers))
+
+
 def order_min_hash(words: np.ndarray, bands: int = BANDS, per_band: int = PER_BAND,
                    kept: int = KEPT, k: int = KMER) -> tuple[np.ndarray, int]:
     """Band values of a text given the hashes of its words (none for no words).
@@ -65,7 +71,7 @@ def order_min_hash(words: np.ndarray, bands: int = BANDS, per_band: int = PER_BA
     with np.errstate(over="ignore"):
         for i in range(k):
             kmers = _mix(kmers * np.uint64(_SEED) + words[i:i + n])
-        labelled = _mix(kmers + np.uint64(_SEED) * _occurrences(kmers))
+        labelled = _labelled(kmers)
         total, size = bands * per_band, min(kept, n)
         salts = _mix(np.arange(1, total + 1, dtype=np.uint64) * np.uint64(_SEED)) | np.uint64(1)
         at = np.empty((total, size), np.int64)
@@ -110,20 +116,44 @@ def _symbols(words: Column) -> Column:
     return F.pandas_udf(write, "string")(words)
 
 
+def _word_bag(words: Column) -> Column:
+    """One number per word and occurrence: the text as a set, whatever its order."""
+    def number(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda w: np.unique((_labelled(w.astype(np.uint64)) >> np.uint64(33)).astype(np.int32)))
+    return F.pandas_udf(number, "array<int>")(words)
+
+
 def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(w))
 
 
+def _most_edits(longer: Column, similarity: float) -> Column:
+    return F.floor(longer * F.lit(round(1 - similarity, 6)) + 1e-9).cast("int")
+
+
+def _alignable(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` that may align closely enough.
+
+    An edit brings in one word at most, so texts are at least as many edits
+    apart as one has words that the other lacks. Counting those costs far less
+    than an alignment, and numbers that collide only lower the count.
+    """
+    side = lambda key, bag, n: texts.select(
+        F.col("text_key").alias(key), F.col("bag").alias(bag), F.length("symbols").alias(n))
+    lacking = F.greatest(F.size("p"), F.size("q")) - F.size(F.array_intersect("p", "q"))
+    return (pairs.join(side("a", "p", "n_p"), "a").join(side("b", "q", "n_q"), "b")
+            .where(lacking <= _most_edits(F.greatest("n_p", "n_q"), similarity)).select("a", "b"))
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``pairs(a, b)`` with ``same``: whether the two texts align closely enough."""
     left = texts.select(F.col("text_key").alias("a"), F.col("symbols").alias("x"))
     right = texts.select(F.col("text_key").alias("b"), F.col("symbols").alias("y"))
     longer = F.greatest(F.length("x"), F.length("y"))
-    limit = F.floor(longer * F.lit(round(1 - similarity, 6)) + 1e-9).cast("int")
     # Most near copies differ in few words: a narrow band settles those, and
     # only the others are aligned in the full band.
     return (pairs.join(left, "a").join(right, "b")
-            .withColumns({"limit": limit, "narrow": F.floor(longer * 0.06).cast("int")})
+            .withColumns({"limit": _most_edits(longer, similarity), "narrow": F.floor(longer * 0.06).cast("int")})
             .select("a", "b", F.expr(
                 "abs(length(x) - length(y)) <= limit AND (levenshtein(x, y, narrow) >= 0 "
                 "OR levenshtein(x, y, limit) >= 0)").alias("same")))
@@ -140,8 +170,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     id share its group.
 
     Equal texts are compared once. In each bucket of equal bands all texts are
-    aligned with the bucket's first; only those that differ from it are then
-    aligned with those texts of the bucket whose length and sketches allow it.
+    aligned with the bucket's shortest; only those that differ from it are then
+    aligned with those texts of the bucket whose length, sketches and words allow it.
     So a bucket of near copies costs one alignment per text, whatever its size,
     and texts that merely share a passage cost hardly any.
     """
@@ -157,14 +187,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         F.first("bits").alias("bits"), F.first("bands").alias("bands"))
     members = texts.select("text_key", "n_words", "bits", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.min("text_key").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        F.min(F.struct("n_words", "text_key"))["text_key"].alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     led = members.join(buckets, "bucket").where("text_key != lead").checkpoint()
 
     first = led.select(F.col("text_key").alias("a"), F.col("lead").alias("b")).distinct()
     needed = first.select(F.col("a").alias("text_key")).union(first.select("b")).distinct()
     wanted = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(needed, "text_key", "left_semi")
-    symbols = (wanted.dropDuplicates(["text_key"])
-               .select("text_key", _symbols(_word_hashes(F.col("text"))).alias("symbols")).checkpoint())
+    words = wanted.dropDuplicates(["text_key"]).select("text_key", _word_hashes(F.col("text")).alias("words"))
+    symbols = words.select("text_key", _symbols(F.col("words")).alias("symbols"),
+                           _word_bag(F.col("words")).alias("bag")).checkpoint()
     checked = _aligned(first, symbols, similarity).checkpoint()
 
     apart = checked.where("NOT same").select(F.col("a").alias("text_key"), F.col("b").alias("lead"))
@@ -178,7 +209,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rest = (odd.join(every, (odd["bucket"] == every["bucket"]) & close)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checked.where("same").select("a", "b").union(
-        _aligned(rest, symbols, similarity).where("same").select("a", "b"))
+        _aligned(_alignable(rest, symbols, similarity), symbols, similarity).where("same").select("a", "b"))
 
     ids = texts.select("text_key", "first_id")
     named = (links.join(ids.select(F.col("text_key").alias("a"), F.col("first_id").alias("x")), "a")
