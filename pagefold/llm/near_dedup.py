@@ -10,6 +10,8 @@ and banded by the similarity asked for, decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ SIMILARITY = 0.8    # 1 - edit distance / words of the longer text
 # 0.8 of their k-mers, and 30 between unrelated ones. More than 22 differ for
 # fewer than one in 10,000 of the former.
 MAX_BITS_APART = 22
+BINS = 2048         # a text's words are marked in so many bins, 64 to a number
 _SEED = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 20    # hashes computed at once
 
@@ -123,6 +126,35 @@ def _word_bag(words: Column) -> Column:
     return F.pandas_udf(number, "array<int>")(words)
 
 
+def _word_bins(bag: Column) -> Column:
+    """The bins that hold any of the bag's numbers, one bit each."""
+    def mark(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda b: np.packbits(np.bincount(b % BINS, minlength=BINS) > 0).view(np.int64))
+    return F.pandas_udf(mark, "array<long>")(bag)
+
+
+def _filled(*bins: Column) -> Column:
+    """How many bins are marked in all of ``bins``."""
+    both = lambda i: bins[0][i] if len(bins) == 1 else bins[0][i].bitwiseAND(bins[1][i])
+    return reduce(add, [F.bit_count(both(i)) for i in range(BINS // 64)])
+
+
+def _may_align(similarity: float) -> Column:
+    """Whether the marked bins of two texts let them align closely enough.
+
+    Each word that one text lacks marks a bin of its own unless the text already
+    fills it. Texts within the allowed edits exceed the number expected by five
+    standard deviations next to never.
+    """
+    most = _most_edits(F.greatest("n_a", "n_b"), similarity)
+    common = _filled(F.col("bins_a"), F.col("bins_b"))
+
+    def few(filled: str, other: str) -> Column:
+        free = 1 - F.col(other) / BINS
+        return F.col(filled) - common <= most * free + 5 * F.sqrt(most * free * (1 - free)) + 1
+    return few("filled_a", "filled_b") & few("filled_b", "filled_a")
+
+
 def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(w))
 
@@ -195,26 +227,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     wanted = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(needed, "text_key", "left_semi")
     words = wanted.dropDuplicates(["text_key"]).select("text_key", _word_hashes(F.col("text")).alias("words"))
     symbols = words.select("text_key", _symbols(F.col("words")).alias("symbols"),
-                           _word_bag(F.col("words")).alias("bag")).checkpoint()
+                           _word_bag(F.col("words")).alias("bag"),
+                           _word_bins(_word_bag(F.col("words"))).alias("bins")).checkpoint()
     checked = _aligned(first, symbols, similarity).checkpoint()
 
     apart = checked.where("NOT same").select(F.col("a").alias("text_key"), F.col("b").alias("lead"))
-    odd = led.join(apart, ["text_key", "lead"]).select(
-        "bucket", F.col("text_key").alias("a"), F.col("n_words").alias("n_a"), F.col("bits").alias("bits_a"))
-    every = led.select("bucket", F.col("text_key").alias("b"), F.col("n_words").alias("n_b"),
-                       F.col("bits").alias("bits_b"))
+    marked = symbols.select("text_key", "bins", _filled(F.col("bins")).alias("filled"))
+    named = lambda rows, x: rows.join(marked, "text_key").select(
+        "bucket", F.col("text_key").alias(x),
+        *[F.col(c).alias(f"{c}_{x}") for c in ("n_words", "bits", "bins", "filled")]).withColumnRenamed(
+            f"n_words_{x}", f"n_{x}")
+    differing = led.join(apart, ["text_key", "lead"], "left_semi")
+    odd = named(differing, "a")
+    every = named(led.join(differing.select("bucket").distinct(), "bucket", "left_semi"), "b")
     close = ((F.col("a") != F.col("b"))
              & (F.least("n_a", "n_b") >= F.floor(F.greatest("n_a", "n_b") * similarity))
-             & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS_APART))
+             & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS_APART)
+             & _may_align(similarity))
     rest = (odd.join(every, (odd["bucket"] == every["bucket"]) & close)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checked.where("same").select("a", "b").union(
         _aligned(_alignable(rest, symbols, similarity), symbols, similarity).where("same").select("a", "b"))
 
     ids = texts.select("text_key", "first_id")
-    named = (links.join(ids.select(F.col("text_key").alias("a"), F.col("first_id").alias("x")), "a")
-             .join(ids.select(F.col("text_key").alias("b"), F.col("first_id").alias("y")), "b"))
-    groups = smallest_reachable(named.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    linked = (links.join(ids.select(F.col("text_key").alias("a"), F.col("first_id").alias("x")), "a")
+              .join(ids.select(F.col("text_key").alias("b"), F.col("first_id").alias("y")), "b"))
+    groups = smallest_reachable(linked.select(F.col("x").alias("a"), F.col("y").alias("b")))
     copies = sketched.join(ids, "text_key").select("doc_id", "first_id")
     # A repeated id may carry several texts; its smallest group stands for all.
     grouped = (copies.join(groups, copies["first_id"] == groups["id"], "left")
