@@ -202,10 +202,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     id share its group.
 
     Equal texts are compared once. In each bucket of equal bands all texts are
-    aligned with the bucket's shortest; only those that differ from it are then
-    aligned with those texts of the bucket whose length, sketches and words allow it.
-    So a bucket of near copies costs one alignment per text, whatever its size,
-    and texts that merely share a passage cost hardly any.
+    aligned with the bucket's shortest, and where some differ from it, with the
+    longest of those too. The texts that differ are then aligned with every text
+    of the bucket that these links do not yet join to them and whose length,
+    sketches and words allow it. So a bucket of near copies costs two alignments
+    per text, whatever its size, and texts that merely share a passage cost
+    hardly any.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -232,21 +234,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     checked = _aligned(first, symbols, similarity).checkpoint()
 
     apart = checked.where("NOT same").select(F.col("a").alias("text_key"), F.col("b").alias("lead"))
-    marked = symbols.select("text_key", "bins", _filled(F.col("bins")).alias("filled"))
+    differing = led.join(apart, ["text_key", "lead"], "left_semi").checkpoint()
+    seconds = differing.groupBy("bucket").agg(F.max(F.struct("n_words", "text_key"))["text_key"].alias("second"))
+    mixed = led.join(seconds, "bucket").checkpoint()
+    second = mixed.where("text_key != second").select(F.col("text_key").alias("a"), F.col("second").alias("b")).distinct()
+    joined = smallest_reachable(checked.where("same").select("a", "b").union(
+        _aligned(_alignable(second, symbols, similarity), symbols, similarity).where("same").select("a", "b")))
+
+    marked = (symbols.join(joined, F.col("text_key") == F.col("id"), "left")
+              .select("text_key", "bins", _filled(F.col("bins")).alias("filled"),
+                      F.coalesce("component", "text_key").alias("part")))
     named = lambda rows, x: rows.join(marked, "text_key").select(
-        "bucket", F.col("text_key").alias(x),
-        *[F.col(c).alias(f"{c}_{x}") for c in ("n_words", "bits", "bins", "filled")]).withColumnRenamed(
-            f"n_words_{x}", f"n_{x}")
-    differing = led.join(apart, ["text_key", "lead"], "left_semi")
-    odd = named(differing, "a")
-    every = named(led.join(differing.select("bucket").distinct(), "bucket", "left_semi"), "b")
-    close = ((F.col("a") != F.col("b"))
+        "bucket", F.col("text_key").alias(x), F.col("n_words").alias(f"n_{x}"),
+        *[F.col(c).alias(f"{c}_{x}") for c in ("bits", "bins", "filled", "part")])
+    odd, every = named(differing, "a"), named(mixed, "b")
+    close = ((F.col("part_a") != F.col("part_b"))
              & (F.least("n_a", "n_b") >= F.floor(F.greatest("n_a", "n_b") * similarity))
              & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS_APART)
              & _may_align(similarity))
     rest = (odd.join(every, (odd["bucket"] == every["bucket"]) & close)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = checked.where("same").select("a", "b").union(
+    links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
         _aligned(_alignable(rest, symbols, similarity), symbols, similarity).where("same").select("a", "b"))
 
     ids = texts.select("text_key", "first_id")
