@@ -237,7 +237,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     differing = led.join(apart, ["text_key", "lead"], "left_semi").checkpoint()
     seconds = differing.groupBy("bucket").agg(F.max(F.struct("n_words", "text_key"))["text_key"].alias("second"))
     mixed = led.join(seconds, "bucket").checkpoint()
-    second = mixed.where("text_key != second").select(F.col("text_key").alias("a"), F.col("second").alias("b")).distinct()
+    second = mixed.where("text_key != second").select(
+        F.col("text_key").alias("a"), F.col("second").alias("b")).distinct()
     joined = smallest_reachable(checked.where("same").select("a", "b").union(
         _aligned(_alignable(second, symbols, similarity), symbols, similarity).where("same").select("a", "b")))
 
