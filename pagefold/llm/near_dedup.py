@@ -10,8 +10,6 @@ and banded by the similarity asked for, decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pandas as pd
@@ -32,9 +30,9 @@ SIMILARITY = 0.8    # 1 - edit distance / words of the longer text
 # 0.8 of their k-mers, and 30 between unrelated ones. More than 22 differ for
 # fewer than one in 10,000 of the former.
 MAX_BITS_APART = 22
-BINS = 2048         # a text's words are marked in so many bins, 64 to a number
+BLOCK = 256         # texts of a group that meet as many others in one task
 _SEED = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20    # hashes computed at once
+_HASHES = 1 << 20   # computed at once
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -78,7 +76,7 @@ def order_min_hash(words: np.ndarray, bands: int = BANDS, per_band: int = PER_BA
         total, size = bands * per_band, min(kept, n)
         salts = _mix(np.arange(1, total + 1, dtype=np.uint64) * np.uint64(_SEED)) | np.uint64(1)
         at = np.empty((total, size), np.int64)
-        step = max(1, _BLOCK // n)
+        step = max(1, _HASHES // n)
         for low in range(0, total, step):
             hashed = labelled * salts[low:low + step, None]
             hashed ^= hashed >> np.uint64(32)
@@ -126,35 +124,6 @@ def _word_bag(words: Column) -> Column:
     return F.pandas_udf(number, "array<int>")(words)
 
 
-def _word_bins(bag: Column) -> Column:
-    """The bins that hold any of the bag's numbers, one bit each."""
-    def mark(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda b: np.packbits(np.bincount(b % BINS, minlength=BINS) > 0).view(np.int64))
-    return F.pandas_udf(mark, "array<long>")(bag)
-
-
-def _filled(*bins: Column) -> Column:
-    """How many bins are marked in all of ``bins``."""
-    both = lambda i: bins[0][i] if len(bins) == 1 else bins[0][i].bitwiseAND(bins[1][i])
-    return reduce(add, [F.bit_count(both(i)) for i in range(BINS // 64)])
-
-
-def _may_align(similarity: float) -> Column:
-    """Whether the marked bins of two texts let them align closely enough.
-
-    Each word that one text lacks marks a bin of its own unless the text already
-    fills it. Texts within the allowed edits exceed the number expected by five
-    standard deviations next to never.
-    """
-    most = _most_edits(F.greatest("n_a", "n_b"), similarity)
-    common = _filled(F.col("bins_a"), F.col("bins_b"))
-
-    def few(filled: str, other: str) -> Column:
-        free = 1 - F.col(other) / BINS
-        return F.col(filled) - common <= most * free + 5 * F.sqrt(most * free * (1 - free)) + 1
-    return few("filled_a", "filled_b") & few("filled_b", "filled_a")
-
-
 def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(w))
 
@@ -163,22 +132,17 @@ def _most_edits(longer: Column, similarity: float) -> Column:
     return F.floor(longer * F.lit(round(1 - similarity, 6)) + 1e-9).cast("int")
 
 
-def _alignable(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs(a, b)`` that may align closely enough.
+def _lacking(a: str, b: str) -> Column:
+    """Words that one of two bags has and the other lacks, the larger number of the two.
 
     An edit brings in one word at most, so texts are at least as many edits
-    apart as one has words that the other lacks. Counting those costs far less
-    than an alignment, and numbers that collide only lower the count.
+    apart. Numbers that collide only lower the count.
     """
-    side = lambda key, bag, n: texts.select(
-        F.col("text_key").alias(key), F.col("bag").alias(bag), F.length("symbols").alias(n))
-    lacking = F.greatest(F.size("p"), F.size("q")) - F.size(F.array_intersect("p", "q"))
-    return (pairs.join(side("a", "p", "n_p"), "a").join(side("b", "q", "n_q"), "b")
-            .where(lacking <= _most_edits(F.greatest("n_p", "n_q"), similarity)).select("a", "b"))
+    return F.greatest(F.size(a), F.size(b)) - F.size(F.array_intersect(a, b))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``pairs(a, b)`` with ``same``: whether the two texts align closely enough."""
+    """``pairs(a, b, ...)`` with ``same``: whether the two texts align closely enough."""
     left = texts.select(F.col("text_key").alias("a"), F.col("symbols").alias("x"))
     right = texts.select(F.col("text_key").alias("b"), F.col("symbols").alias("y"))
     longer = F.greatest(F.length("x"), F.length("y"))
@@ -186,11 +150,39 @@ def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     # only the others are aligned in the full band.
     return (pairs.join(left, "a").join(right, "b")
             .withColumns({"limit": _most_edits(longer, similarity), "narrow": F.floor(longer * 0.06).cast("int")})
-            .select("a", "b", F.expr(
+            .select(*pairs.columns, F.expr(
                 "abs(length(x) - length(y)) <= limit AND (levenshtein(x, y, narrow) >= 0 "
                 "OR levenshtein(x, y, limit) >= 0)").alias("same")))
 
 
+def _linked_within(groups: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` of the ``odd`` texts to texts of the same group in another part.
+
+    A group is dealt out in blocks, and each pair of blocks meets in a task of
+    its own. Texts are compared where they meet, so only links leave the join.
+    """
+    dealt = groups.withColumns({
+        "block": F.pmod(F.xxhash64("text_key"), "blocks"),
+        "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
+    named = lambda rows, side: rows.select(*[F.col(c).alias(f"{c}_{side}") for c in (
+        "lead", "block", "other", "text_key", "n_words", "bits", "part", "bag", "symbols")])
+    longer = F.greatest("n_words_a", "n_words_b")
+    limit = _most_edits(longer, similarity)
+    # The cheapest tests come first; each spares most of the next one's work.
+    alike = ((F.col("part_a") != F.col("part_b"))
+             & (longer - F.least("n_words_a", "n_words_b") <= limit)
+             & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS_APART)
+             & (_lacking("bag_a", "bag_b") <= limit)
+             & (F.call_function("levenshtein", F.col("symbols_a"), F.col("symbols_b"), limit) >= 0))
+    # The blocks are even already: an explicit repartition() keeps adaptive
+    # execution from splitting both sides once more.
+    odd = named(dealt.where("odd"), "a").repartition("lead_a", "block_a", "other_a")
+    every = named(dealt, "b").repartition("lead_b", "other_b", "block_b")
+    return (odd.join(every, (F.col("lead_a") == F.col("lead_b")) & (F.col("block_a") == F.col("other_b"))
+                     & (F.col("other_a") == F.col("block_b")) & alike)
+            .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, group_id, kept)`` for every row of ``docs(doc_id, text)``.
 
@@ -201,13 +193,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     without an id is kept and forms its own group (null); rows that repeat an
     id share its group.
 
-    Equal texts are compared once. In each bucket of equal bands all texts are
-    aligned with the bucket's shortest, and where some differ from it, with the
-    longest of those too. The texts that differ are then aligned with every text
-    of the bucket that these links do not yet join to them and whose length,
-    sketches and words allow it. So a bucket of near copies costs two alignments
-    per text, whatever its size, and texts that merely share a passage cost
-    hardly any.
+    Equal texts are compared once. The shortest text of a bucket of equal bands
+    leads it, and texts led by the same one form a group. Each is aligned with its
+    lead and, where some differ from that, with the shortest of those too. Texts
+    that differ are then compared with the texts of their group that these links
+    do not yet join to them. So a group of near copies costs two alignments per
+    text, whatever its size.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -222,41 +213,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = texts.select("text_key", "n_words", "bits", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct("n_words", "text_key"))["text_key"].alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    led = members.join(buckets, "bucket").where("text_key != lead").checkpoint()
+    led = members.join(buckets, "bucket").where("text_key != lead").select(
+        F.col("text_key").alias("a"), F.col("lead").alias("b"), "n_words", "bits").distinct().checkpoint()
 
-    first = led.select(F.col("text_key").alias("a"), F.col("lead").alias("b")).distinct()
-    needed = first.select(F.col("a").alias("text_key")).union(first.select("b")).distinct()
+    needed = led.select(F.col("a").alias("text_key")).union(led.select("b")).distinct()
     wanted = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(needed, "text_key", "left_semi")
     words = wanted.dropDuplicates(["text_key"]).select("text_key", _word_hashes(F.col("text")).alias("words"))
-    symbols = words.select("text_key", _symbols(F.col("words")).alias("symbols"),
-                           _word_bag(F.col("words")).alias("bag"),
-                           _word_bins(_word_bag(F.col("words"))).alias("bins")).checkpoint()
-    checked = _aligned(first, symbols, similarity).checkpoint()
-
-    apart = checked.where("NOT same").select(F.col("a").alias("text_key"), F.col("b").alias("lead"))
-    differing = led.join(apart, ["text_key", "lead"], "left_semi").checkpoint()
-    seconds = differing.groupBy("bucket").agg(F.max(F.struct("n_words", "text_key"))["text_key"].alias("second"))
-    mixed = led.join(seconds, "bucket").checkpoint()
-    second = mixed.where("text_key != second").select(
-        F.col("text_key").alias("a"), F.col("second").alias("b")).distinct()
+    symbols = words.select("text_key", _symbols(F.col("words")).alias("symbols")).checkpoint()
+    checked = _aligned(led, symbols, similarity).checkpoint()
+
+    mixed = checked.groupBy("b").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
+        F.min(F.when(~F.col("same"), F.struct("n_words", "a")))["a"].alias("second")).where("second IS NOT NULL")
+    grouped = checked.join(mixed, "b").checkpoint()
+    second = grouped.where("a != second").select("a", F.col("second").alias("b")).distinct()
     joined = smallest_reachable(checked.where("same").select("a", "b").union(
-        _aligned(_alignable(second, symbols, similarity), symbols, similarity).where("same").select("a", "b")))
-
-    marked = (symbols.join(joined, F.col("text_key") == F.col("id"), "left")
-              .select("text_key", "bins", _filled(F.col("bins")).alias("filled"),
-                      F.coalesce("component", "text_key").alias("part")))
-    named = lambda rows, x: rows.join(marked, "text_key").select(
-        "bucket", F.col("text_key").alias(x), F.col("n_words").alias(f"n_{x}"),
-        *[F.col(c).alias(f"{c}_{x}") for c in ("bits", "bins", "filled", "part")])
-    odd, every = named(differing, "a"), named(mixed, "b")
-    close = ((F.col("part_a") != F.col("part_b"))
-             & (F.least("n_a", "n_b") >= F.floor(F.greatest("n_a", "n_b") * similarity))
-             & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS_APART)
-             & _may_align(similarity))
-    rest = (odd.join(every, (odd["bucket"] == every["bucket"]) & close)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        _aligned(second, symbols, similarity).where("same").select("a", "b")))
+
+    bags = words.join(grouped.select(F.col("a").alias("text_key")).distinct(), "text_key", "left_semi").select(
+        "text_key", _word_bag(F.col("words")).alias("bag"))
+    groups = (grouped.select(F.col("b").alias("lead"), F.col("a").alias("text_key"), "n_words", "bits", "blocks",
+                             (~F.col("same")).alias("odd"))
+              .join(symbols, "text_key").join(bags, "text_key")
+              .join(joined, F.col("text_key") == F.col("id"), "left")
+              .withColumn("part", F.coalesce("component", "text_key")).drop("id", "component").checkpoint())
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
-        _aligned(_alignable(rest, symbols, similarity), symbols, similarity).where("same").select("a", "b"))
+        _linked_within(groups, similarity))
 
     ids = texts.select("text_key", "first_id")
     linked = (links.join(ids.select(F.col("text_key").alias("a"), F.col("first_id").alias("x")), "a")
