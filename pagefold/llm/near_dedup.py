@@ -21,15 +21,15 @@ from pagefold.llm.components import smallest_reachable
 from pagefold.llm.text import split_words
 from pagefold.session import shared_dir
 
-KMER = 5            # words
+KMER = 4            # words
 KEPT = 2            # k-mers in a sketch
-PER_BAND = 3        # sketches in a band
-BANDS = 20
 SIMILARITY = 0.8    # 1 - edit distance / words of the longer text
-# Of the 60 sketches' single bits, 11 differ on average between texts that share
-# 0.8 of their k-mers, and 30 between unrelated ones. More than 22 differ for
-# fewer than one in 10,000 of the former.
-MAX_BITS_APART = 22
+# When a fifth of the words differ, scattered at random, texts share a quarter of
+# their k-mers and one sketch in 15. A band is thus a single sketch, and 80 of
+# them miss fewer than one such pair in 200.
+PER_BAND = 1        # sketches in a band
+BANDS = 80
+MARKS = 16          # 64-bit words that mark which bins hold an odd number of words
 BLOCK = 256         # texts of a group that meet as many others in one task
 _SEED = 0x9E3779B97F4A7C15
 _HASHES = 1 << 20   # computed at once
@@ -58,13 +58,10 @@ def _labelled(kmers: np.ndarray) -> np.ndarray:
 
 
 def order_min_hash(words: np.ndarray, bands: int = BANDS, per_band: int = PER_BAND,
-                   kept: int = KEPT, k: int = KMER) -> tuple[np.ndarray, int]:
-    """Band values of a text given the hashes of its words (none for no words).
-
-    Also returns one bit of each sketch: texts that are alike differ in few of them.
-    """
+                   kept: int = KEPT, k: int = KMER) -> np.ndarray:
+    """Band values of a text given the hashes of its words (none for no words)."""
     if not len(words):
-        return np.empty(0, np.int64), 0
+        return np.empty(0, np.int64)
     words = words.astype(np.uint64)
     k = min(k, len(words))
     n = len(words) - k + 1
@@ -91,8 +88,7 @@ def order_min_hash(words: np.ndarray, bands: int = BANDS, per_band: int = PER_BA
         value = np.arange(bands, dtype=np.uint64)
         for column in sketches.reshape(bands, per_band).T:
             value = _mix(value * np.uint64(_SEED) + column)
-    bits = np.packbits((sketches[:63] >> np.uint64(40) & np.uint64(1)).astype(np.uint8), bitorder="little")
-    return value.astype(np.int64), int.from_bytes(bits.tobytes(), "little")
+    return value.astype(np.int64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +98,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [order_min_hash(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("text_key"),
-            pa.array(np.diff(ends), pa.int32()), pa.array([bits for _, bits in found], pa.int64()),
-            pa.array([bands for bands, _ in found], pa.list_(pa.int64()))],
-            names=["doc_id", "text_key", "n_words", "bits", "bands"])
+            pa.array(np.diff(ends), pa.int32()), pa.array(found, pa.list_(pa.int64()))],
+            names=["doc_id", "text_key", "n_words", "bands"])
 
 
 def _symbols(words: Column) -> Column:
@@ -124,6 +119,20 @@ def _word_bag(words: Column) -> Column:
     return F.pandas_udf(number, "array<int>")(words)
 
 
+def _marks(words: Column) -> Column:
+    """Words dealt over bins, one bit per bin: whether it holds an odd number of them."""
+    def mark(hashes: np.ndarray) -> np.ndarray:
+        bins = (_labelled(hashes.astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % (64 * MARKS)
+        odd = np.bincount(bins, minlength=64 * MARKS) % 2
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return F.pandas_udf(lambda batch: batch.map(mark), "array<long>")(words)
+
+
+def _marks_apart(a: str, b: str) -> Column:
+    """Bins that differ between two texts; an edit changes two at most."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(MARKS)), F.lit(0))
+
+
 def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(w))
 
@@ -165,13 +174,13 @@ def _linked_within(groups: DataFrame, similarity: float) -> DataFrame:
         "block": F.pmod(F.xxhash64("text_key"), "blocks"),
         "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
     named = lambda rows, side: rows.select(*[F.col(c).alias(f"{c}_{side}") for c in (
-        "lead", "block", "other", "text_key", "n_words", "bits", "part", "bag", "symbols")])
+        "lead", "block", "other", "text_key", "n_words", "marks", "part", "bag", "symbols")])
     longer = F.greatest("n_words_a", "n_words_b")
     limit = _most_edits(longer, similarity)
     # The cheapest tests come first; each spares most of the next one's work.
     alike = ((F.col("part_a") != F.col("part_b"))
              & (longer - F.least("n_words_a", "n_words_b") <= limit)
-             & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS_APART)
+             & (_marks_apart("marks_a", "marks_b") <= 2 * limit)
              & (_lacking("bag_a", "bag_b") <= limit)
              & (F.call_function("levenshtein", F.col("symbols_a"), F.col("symbols_b"), limit) >= 0))
     # The blocks are even already: an explicit repartition() keeps adaptive
@@ -205,22 +214,26 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", F.unhex(F.md5("text")).alias("text_key"), _word_hashes(F.col("text")).alias("words"))
     sketched = keyed.mapInArrow(
-        _sketch, "doc_id long, text_key binary, n_words int, bits long, bands array<long>"
+        _sketch, "doc_id long, text_key binary, n_words int, bands array<long>"
     ).checkpoint()
     texts = sketched.groupBy("text_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_words").alias("n_words"),
-        F.first("bits").alias("bits"), F.first("bands").alias("bands"))
-    members = texts.select("text_key", "n_words", "bits", F.explode("bands").alias("bucket"))
+        F.first("bands").alias("bands"))
+    members = texts.select("text_key", "n_words", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.min(F.struct("n_words", "text_key"))["text_key"].alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    led = members.join(buckets, "bucket").where("text_key != lead").select(
-        F.col("text_key").alias("a"), F.col("lead").alias("b"), "n_words", "bits").distinct().checkpoint()
+        F.min(F.struct("n_words", "text_key")).alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    led = members.join(buckets, "bucket").where("text_key != lead.text_key").select(
+        F.col("text_key").alias("a"), F.col("lead.text_key").alias("b"), "n_words",
+        (members["n_words"] - F.col("lead.n_words") <= _most_edits(members["n_words"], similarity)).alias("close")
+    ).distinct().checkpoint()
 
     needed = led.select(F.col("a").alias("text_key")).union(led.select("b")).distinct()
     wanted = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(needed, "text_key", "left_semi")
     words = wanted.dropDuplicates(["text_key"]).select("text_key", _word_hashes(F.col("text")).alias("words"))
     symbols = words.select("text_key", _symbols(F.col("words")).alias("symbols")).checkpoint()
-    checked = _aligned(led, symbols, similarity).checkpoint()
+    # Texts too different in length need no alignment.
+    checked = _aligned(led.where("close").drop("close"), symbols, similarity).union(
+        led.where("NOT close").select("a", "b", "n_words", F.lit(False).alias("same"))).checkpoint()
 
     mixed = checked.groupBy("b").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
@@ -231,8 +244,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         _aligned(second, symbols, similarity).where("same").select("a", "b")))
 
     bags = words.join(grouped.select(F.col("a").alias("text_key")).distinct(), "text_key", "left_semi").select(
-        "text_key", _word_bag(F.col("words")).alias("bag"))
-    groups = (grouped.select(F.col("b").alias("lead"), F.col("a").alias("text_key"), "n_words", "bits", "blocks",
+        "text_key", _word_bag(F.col("words")).alias("bag"), _marks(F.col("words")).alias("marks"))
+    groups = (grouped.select(F.col("b").alias("lead"), F.col("a").alias("text_key"), "n_words", "blocks",
                              (~F.col("same")).alias("odd"))
               .join(symbols, "text_key").join(bags, "text_key")
               .join(joined, F.col("text_key") == F.col("id"), "left")
