@@ -3,8 +3,9 @@
 Each document position whose two-word gram also stands in a notice votes for
 the diagonal ``document position - notice position``. A notice copied word for
 word puts all its votes on one diagonal; inserted or dropped words move the
-rest to a neighbouring one. Votes are summed per diagonal, neighbours merged,
-and a span is reported once enough of the notice's grams stand behind it.
+rest to a neighbouring one. Votes are summed per diagonal and neighbours merged.
+Where that gives enough votes, the span is verified: only different grams of the
+notice, met in the notice's order, count towards its share.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagefold.llm.text import split_words
+from pagefold.llm.text import let, split_words
 
 # Short phrases that name a license; every word must stand in place.
 PHRASES = [
@@ -69,6 +70,42 @@ def _index(spark: SparkSession, phrases: list[tuple[str, str]],
     return placed.where(F.col("gram").isNotNull()).unionByName(ends)
 
 
+def _verified(votes: Column, size: Column) -> Column:
+    """Places ``(n, first, end)`` where ``n`` grams of a notice follow each other in its order.
+
+    ``votes`` are ``(pos, at)`` by position. A chain of votes rises in both and
+    moves by at most ``MAX_SHIFT`` diagonals a step. Of chains that overlap, the
+    longest is kept; those below ``MIN_SHARE`` are left out.
+    """
+    def longest(open_: Column, vote: Column) -> Column:
+        """The longest chain that ends with ``vote``."""
+        before = F.filter(open_, lambda c: (
+            (c["pos"] < vote["pos"]) & (c["at"] < vote["at"])
+            & (F.abs(vote["pos"] - vote["at"] - c["pos"] + c["at"]) <= MAX_SHIFT)))
+        best = F.array_max(F.transform(before, lambda c: F.struct(c["n"].alias("n"), c["first"].alias("first"))))
+        return let(best, lambda b: F.struct(
+            vote["pos"].alias("pos"), vote["at"].alias("at"), (F.coalesce(b["n"], F.lit(0)) + 1).alias("n"),
+            F.coalesce(b["first"], vote["pos"]).alias("first")))
+
+    def keep(found: Column, chain: Column) -> Column:
+        span = F.struct(chain["n"].alias("n"), chain["first"].alias("first"), (chain["pos"] + 2).alias("end"))
+        last = F.try_element_at(found, F.lit(-1))
+        apart = last.isNull() | (last["end"] <= chain["first"])
+        return (F.when(chain["n"] < MIN_SHARE * (size - 1), found)
+                .when(apart, F.array_append(found, span))
+                .when(chain["n"] > last["n"], F.array_append(F.slice(found, 1, F.size(found) - 1), span))
+                .otherwise(found))
+
+    def step(state: Column, vote: Column) -> Column:
+        return let(longest(state["open"], vote), lambda chain: F.struct(
+            F.array_append(F.filter(state["open"], lambda c: c["pos"] >= vote["pos"] - size - MAX_SHIFT), chain)
+            .alias("open"), keep(state["found"], chain).alias("found")))
+
+    start = F.struct(F.array().cast("array<struct<pos:int,at:int,n:int,first:int>>").alias("open"),
+                     F.array().cast("array<struct<n:int,first:int,end:int>>").alias("found"))
+    return F.aggregate(votes, start, step, lambda s: s["found"])
+
+
 def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
                   notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """License phrases and notices of every document, one row per input row.
@@ -93,14 +130,24 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
                      (F.col("pos") - F.col("at")).alias("diagonal"))
              .repartition("row"))
     lines = votes.groupBy("row", "doc_id", "notice", "label", "exact", "size", "diagonal").agg(
-        F.count(F.lit(1)).alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"))
+        F.count(F.lit(1)).alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"),
+        F.collect_list(F.when(~F.col("exact"), F.struct("pos", (F.col("pos") - F.col("diagonal")).alias("at")))).alias("places"))
     order = Window.partitionBy("row", "notice").orderBy("diagonal")
     apart = F.when(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT), 1)
     runs = lines.withColumn("_new", F.coalesce(apart, F.lit(0))).withColumn(
         "run", F.sum("_new").over(order))
     spans = runs.groupBy("row", "doc_id", "notice", "label", "exact", "size", "run").agg(
         F.sum("votes").alias("votes"), F.min("first").alias("first"),
-        (F.max("last") + 2).alias("end"), F.min("diagonal").alias("diagonal"))
+        (F.max("last") + 2).alias("end"), F.min("diagonal").alias("diagonal"),
+        F.flatten(F.collect_list("places")).alias("places"))
+    whole = F.array(F.struct(F.col("votes").cast("int").alias("n"), "first", "end"))
+    enough = F.col("votes") >= MIN_SHARE * (F.col("size") - 1)
+    # The end mark and phrases, which lie on one diagonal, need no verification.
+    checked = (F.when(F.col("exact") | (F.col("notice") < 0), whole)
+               .when(enough, _verified(F.array_sort("places"), F.col("size"))))
+    spans = spans.withColumn("_span", F.explode(checked)).select(
+        "row", "doc_id", "notice", "label", "exact", "size", "diagonal",
+        F.col("_span.n").alias("votes"), "_span.first", "_span.end")
     share = F.least(F.lit(1.0), F.col("votes") / (F.col("size") - 1))
     spans = spans.withColumn("share", F.when(F.col("notice") >= 0, share))
     found = (F.col("notice") >= 0) & (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(MIN_SHARE))

@@ -53,6 +53,15 @@ def test_license_phrases_and_changed_notices(spark):
     assert got[5].n_words == 0 and got[5].score == 0 and got[5].spans == []
 
 
+def test_repeated_words_of_a_notice_are_no_notice(spark):
+    notice = "Licensed under CC BY 4.0."
+    texts = ["4.0, 4.0, 4.0, 4.0, 4.0", "2.0 " * 7, "mit license " * 4, f"{notice} 4.0 4.0 4.0 4.0 {notice}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r for r in license_scan.scan_licenses(rows).collect()}
+    assert [(got[i].labels, got[i].score) for i in range(3)] == [("", 0), ("", 0), ("mit", 1)]
+    assert [(s.first, s.end) for s in got[3].spans if s.label == "cc-by-4.0"] == [(0, 6), (14, 20)]
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_repeated_lines_stay_in_the_first_document(docs, corpus, batches):
     key = lambda line: ascii_lower(line.strip(BLANK))
