@@ -83,13 +83,15 @@ def test_weak_parts_count_only_near_a_complement(spark):
     key = "abcdEFGH1234" * 3 + "wxyz"
     access = "AKIA" + "Z9" * 8
     texts = [f"é {access} then {key}", f"{access}{' ' * 900}{key}", key, "see http://host.example/x",
-             'Password: "hunter2222" at http://host.example/x', "token=short", "f" * 31 + " " + "f" * 32, None, ""]
+             'Password: "hunter2222" at http://host.example/x', "token=short", "f" * 31 + " " + "f" * 32, None, "",
+             f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.scan_secrets(rows).collect()}
     assert got[0] == [("access", 2, 22), ("key", 28, 68)]
     assert got[1] == [("access", 0, 20)]
     assert [k for k, *_ in got[4]] == ["assign", "endpoint"]
     assert got[6] == [("hex", 32, 64)]
+    assert got[9] == [("access", 18, 38), ("key", 61, 101)]
     assert not any(got[i] for i in (2, 3, 5, 7, 8))
 
 
