@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagefold.llm import language_id, line_dedup, near_dedup, piece_encoding, source_mix
@@ -42,10 +42,27 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return placed.repartitionByRange("place").sortWithinPartitions("place").select(docs.columns)
 
 
+def number_as_written(docs: DataFrame) -> DataFrame:
+    """Add ``place``: 0, 1, 2, ... in the order in which Spark wrote the rows of ``docs``.
+
+    Reading does not keep that order, as Spark starts with the largest files.
+    """
+    rows = docs.select(*docs.columns, F.col("_metadata.file_name").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row"))
+    # A longer name of the same part has a higher file number.
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long")
+    order = Window.orderBy(part, F.length("_file"), "_file")
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("_file").alias("_name"), (F.sum("_n").over(order) - F.col("_n")).alias("_before"))
+    return rows.join(F.broadcast(files), F.col("_file") == F.col("_name")).select(
+        *docs.columns, (F.col("_before") + F.col("_row")).alias("place"))
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with their number."""
+    """Token ids of every document, with their number and the document's place in the mix."""
     model = piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids = piece_encoding.encode_pieces(docs.select("doc_id", "source", "lang", "text"), model)
+    ids = piece_encoding.encode_pieces(
+        number_as_written(docs).select("doc_id", "source", "lang", "place", "text"), model)
     return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
