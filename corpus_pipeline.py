@@ -18,8 +18,14 @@ from pagefold.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language and fill in missing labels."""
-    found = language_id.identify(docs, language_id.learn(docs))
+    """Drop texts without a recognisable language and fill in missing labels.
+
+    With too few labels to learn from, only texts without letters are dropped.
+    """
+    model = language_id.learn(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -16,3 +16,10 @@ def test_the_mix_keeps_its_order_over_several_files(spark, tmp_path):
     rows = corpus_pipeline.number_as_written(written).orderBy("place").collect()
     assert [r.place for r in rows] == list(range(4000))
     assert [r.doc_id for r in rows] == [r.doc_id for r in mixed.orderBy("place").collect()]
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "ещё слова", None), (3, "12 - 7!", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
