@@ -22,6 +22,7 @@ COSINE = 0.93
 RECALL = 0.95       # share of pairs exactly at the threshold to catch; closer pairs do better
 SAMPLE_ROWS = 20_000
 TILE_ROWS = 1_024   # vectors of a bucket compared as one side of a block
+COMPARISONS = 16    # of two vectors, that cost as much as one more entry in a table
 PART_ROWS = 20_000  # rows of blocks handled by one task at a time
 
 
@@ -43,13 +44,24 @@ def learn_rotations(sample: np.ndarray, rotations: int, rounds: int = 30) -> tup
     return mean, np.stack(found)
 
 
-def table_plan(rows: int, dim: int, cosine: float, recall: float) -> tuple[int, int, int]:
-    """``(width, tables, rotations)``: substrings two bits longer than it takes to number the
-    rows, so that few unrelated vectors meet, and enough of them to catch ``recall`` of the pairs at the threshold."""
-    width = min(dim, 62, max(8, math.ceil(math.log2(max(rows, 2))) + 2))
-    hit = (1 - math.acos(cosine) / math.pi) ** width
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - hit))
-    return width, tables, math.ceil(tables / (dim // width))
+def table_plan(rows: int, dim: int, cosine: float, recall: float, shared: float) -> tuple[int, int, int]:
+    """``(width, tables, rotations)``: the cheapest substrings, and enough of them to catch
+    ``recall`` of the pairs at the threshold.
+
+    ``shared`` is the length of the unit vectors' mean. Taking it off widens the
+    angles that the codes see. Longer substrings let fewer unrelated vectors
+    meet but need more tables; with width 0 all vectors meet in one.
+    """
+    centred = 1 - (1 - cosine) / max(1 - shared * shared, 1e-9)
+    same_bit = 1 - math.acos(min(1.0, max(-1.0, centred))) / math.pi
+    plans = [(1 + rows / COMPARISONS, 0, 1)]
+    for width in range(1, min(dim, 62, math.ceil(math.log2(max(rows, 2))) + 2) + 1):
+        hit = min(same_bit ** width, 1 - 1e-9)
+        if hit > 1e-9:
+            tables = math.ceil(math.log(1 - recall) / math.log1p(-hit))
+            plans.append((tables * (1 + rows / 2 ** width / COMPARISONS), width, tables))
+    _, width, tables = min(plans)
+    return width, tables, math.ceil(tables / (dim // width)) if width else 1
 
 
 def _unit(vectors: pd.Series, dim: int) -> np.ndarray:
@@ -63,7 +75,7 @@ def _unit(vectors: pd.Series, dim: int) -> np.ndarray:
 
 def _encode(dim: int, mean: np.ndarray, rotations: np.ndarray, width: int, tables: int):
     """Adds to each vector its key in every table."""
-    per = dim // width
+    per = dim // width if width else 1
     powers = 1 << np.arange(width, dtype=np.int64)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,12 +165,14 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     if not rows:
         return alone.withColumn("kept", F.lit(True))
 
-    width, tables, rotations = table_plan(largest, dim, cosine, recall)
     picked = F.pmod("h1", F.lit(1 << 30)) < min(1.0, sample_rows / rows) * (1 << 30)
     sample = distinct.where(picked).select("vector").limit(2 * sample_rows).toPandas()["vector"]
     if not len(sample):
         sample = distinct.select("vector").limit(1).toPandas()["vector"]
-    mean, turns = learn_rotations(_unit(sample, dim), rotations)
+    sample = _unit(sample, dim)
+    shared = float(np.linalg.norm(sample.mean(axis=0)))
+    width, tables, rotations = table_plan(largest, dim, cosine, recall, shared)
+    mean, turns = learn_rotations(sample, rotations)
     coded = distinct.select("id", "label", "dim", "copies", "vector").mapInPandas(
         _encode(dim, mean, turns, width, tables),
         "id long, label string, dim int, copies long, vector array<double>, keys array<long>").checkpoint()
