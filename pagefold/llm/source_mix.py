@@ -1,20 +1,23 @@
-"""Interleaving sources to target weights with Pfair scheduling.
+"""Interleaving sources to target weights with hierarchical Pfair scheduling.
 
-Each source's documents are cut into blocks. Block ``j`` of a source with
-weight ``w`` may start at slot ``floor(j / w)`` and must be out by slot
-``ceil((j + 1) / w)``; the earliest deadline goes first. No source is then ever
-a whole block ahead of or behind its share.
+The two lightest sources share the turns of a pair, which then counts as one
+source of their joint weight, until a single pair is left. Between two, turn
+``j`` of the one with share ``w`` has its slot in closed form, within half a
+turn of ``(j + 1/2) / w``. So each block of documents finds its slot on its own,
+for any number of sources and any weights.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import heapq
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagefold.llm.numbering import number_within
-from pagefold.llm.text import let
 
-PERIOD = 2048       # slots after which the schedule repeats; weights are rounded to 1 / PERIOD
+SHARES = 1 << 28    # weights are rounded to 1 / SHARES
+LEFT_OUT = 1 / 2048     # joint share of the sources without a positive weight
 BLOCK_ROWS = 32
 
 
@@ -23,62 +26,63 @@ def size_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
 
 
-def pfair_schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """``(source, slots)``: which slots of one period belong to each source.
-
-    Every source gets one slot of the period, plus its part of the others by
-    weight; sources without a positive weight get just the one. The schedule is
-    a fold over the slots whose state is how many turns each source has had, so
-    its cost is ``period`` times the number of sources, which must be below
-    ``period``.
-    """
-    order = Window.orderBy(F.col("source").asc_nulls_first())
-    everything = Window.partitionBy()
-    clean = weights.groupBy("source").agg(F.max("weight").alias("weight")).select(
-        "source", F.when((F.col("weight") > 0) & ~F.isnan("weight"), F.col("weight"))
-        .otherwise(0.0).alias("weight"))
-    sums = clean.select("source", F.sum("weight").over(order).alias("upto"),
-                        F.sum("weight").over(everything).alias("total"),
-                        F.row_number().over(order).alias("i"),
-                        F.count(F.lit(1)).over(everything).alias("n"))
+def _pairs(shares: list[int]) -> list[list[tuple[int, int, bool]]]:
+    """For each source the pairs it is in, smallest first: own share, the pair's, whether it is the lighter."""
+    heap = [(share, i) for i, share in enumerate(shares)]
+    heapq.heapify(heap)
+    above = {}
+    made = len(shares)
+    while len(heap) > 1:
+        (a, x), (b, y) = heapq.heappop(heap), heapq.heappop(heap)
+        above[x], above[y] = (made, (a, a + b, True)), (made, (b, a + b, False))
+        heapq.heappush(heap, (a + b, made))
+        made += 1
+    found = []
+    for at in range(len(shares)):
+        found.append([])
+        while at in above:
+            at, pair = above[at]
+            found[-1].append(pair)
+    return found
+
+
+def _schedule(weights: DataFrame) -> DataFrame:
+    """``(source, pairs)`` for every source of ``weights(source, weight)``."""
+    rows = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight")).collect()
+    clean = [r.weight if r.weight and 0 < r.weight < float("inf") else 0.0 for r in rows]
+    total, none = sum(clean), clean.count(0.0)
     # Without any positive weight, sources share equally.
-    upto = F.when(F.col("total") > 0, F.col("upto") / F.col("total")).otherwise(F.col("i") / F.col("n"))
-    ends = F.round(upto * (period - F.col("n"))).cast("int") + F.col("i")
-    turns = sums.select("source", ends.alias("end")).select(
-        "source", (F.col("end") - F.coalesce(F.lag("end").over(order), F.lit(0))).alias("turns"))
-    every = turns.groupBy().agg(F.sort_array(F.collect_list(F.struct("source", "turns"))).alias("sources"))
-
-    def next_block(had: Column, i: Column, slot: Column) -> Column:
-        """Deadline and number of a source whose next block may start at ``slot``."""
-        turns = F.get("sources", i)["turns"]
-        started = F.floor(had * period / turns) <= slot
-        deadline = F.ceil((had + 1) * period / turns)
-        return F.when(started & (had < turns), F.struct(deadline.alias("deadline"), i.alias("i")))
-
-    def step(state: Column, slot: Column) -> Column:
-        first = F.array_min(F.transform(state["had"], lambda had, i: next_block(had, i, slot)))
-        return let(first["i"], lambda chosen: F.struct(
-            F.transform(state["had"], lambda had, i: had + F.when(i == chosen, 1).otherwise(0)).alias("had"),
-            F.array_append(state["order"], chosen).alias("order")))
-
-    start = F.struct(F.transform("sources", lambda s: F.lit(0)).alias("had"),
-                     F.array().cast("array<int>").alias("order"))
-    picks = every.where(F.size("sources") > 0).select("sources", F.aggregate(
-        F.sequence(F.lit(0), F.lit(period - 1)), start, step, lambda s: s["order"]).alias("order"))
-    slots = picks.select("sources", F.posexplode("order").alias("slot", "i"))
-    return slots.groupBy(F.get("sources", F.col("i"))["source"].alias("source")).agg(
-        F.sort_array(F.collect_list("slot")).alias("slots"))
-
-
-def interleave(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS,
-               period: int = PERIOD) -> DataFrame:
+    shares = [w / total if w else LEFT_OUT / none for w in clean] if total else [1 / max(none, 1)] * none
+    pairs = _pairs([max(1, round(share * SHARES)) for share in shares])
+    return weights.sparkSession.createDataFrame(
+        [(r.source, p) for r, p in zip(rows, pairs)],
+        "source string, pairs array<struct<own:long,both:long,lighter:boolean>>")
+
+
+def _slot(turn: Column, pairs: Column) -> Column:
+    """Slot of a source's turn, both counted from 0."""
+    def rise(at: Column, pair: Column) -> Column:
+        middle, own = (2 * at + 1) * pair["both"], 2 * pair["own"]
+        return F.when(pair["lighter"], F.call_function("div", middle + own - 1, own) - 1).otherwise(
+            F.call_function("div", middle, own))
+    return F.aggregate(pairs, turn.cast("long"), rise)
+
+
+def pfair_schedule(weights: DataFrame, period: int) -> DataFrame:
+    """``(source, slots)``: which of the first ``period`` slots belong to each source."""
+    turns = _schedule(weights).select("source", "pairs", F.explode(F.sequence(F.lit(0), F.lit(period - 1))).alias("turn"))
+    return (turns.select("source", _slot(F.col("turn"), F.col("pairs")).alias("slot")).where(F.col("slot") < period)
+            .groupBy("source").agg(F.sort_array(F.collect_list("slot")).alias("slots")))
+
+
+def interleave(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``block`` (of the source), ``slot`` and ``place`` to every document.
 
     Reading by ``place`` follows the target weights for as long as sources
     last; a source that has run out leaves its slots empty and the others keep
     their shares. No document is dropped or repeated. ``weights`` defaults to
-    :func:`size_weights`; a source it leaves out gets one slot per period, and
-    a null source is a source of its own. Within a source, documents come in an
+    :func:`size_weights`; sources it leaves out share ``LEFT_OUT``, and a
+    null source is a source of its own. Within a source, documents come in an
     order hashed from ``doc_id``; equal ids keep separate places.
     """
     if weights is None:
@@ -87,13 +91,11 @@ def interleave(docs: DataFrame, weights: DataFrame | None = None, block_rows: in
     known = own.select("source").distinct().join(
         weights.select(F.col("source").alias("_source"), "weight"),
         F.col("source").eqNullSafe(F.col("_source")), "left")
-    schedule = pfair_schedule(known.select("source", "weight"), period).select(
-        F.col("source").alias("_source"), "slots")
+    schedule = _schedule(known.select("source", "weight")).select(
+        F.col("source").alias("_source"), "pairs")
     placed = (number_within(own, "source", "doc_id", "_at", docs.count())
               .withColumn("block", F.floor(F.col("_at") / block_rows))
               .join(F.broadcast(schedule), F.col("source").eqNullSafe(F.col("_source"))))
-    turns = F.size("slots")
-    slot = F.floor(F.col("block") / turns) * period + F.get("slots", (F.col("block") % turns).cast("int"))
-    return placed.withColumn("slot", slot).select(
+    return placed.withColumn("slot", _slot(F.col("block"), F.col("pairs"))).select(
         *own.columns, "block", "slot",
         (F.col("slot") * block_rows + F.col("_at") % block_rows).alias("place"))
