@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefold.llm import (
-    language_id, license_scan, line_dedup, near_dedup, piece_encoding, quality_ledger, secret_scan,
-    sharding, source_mix, vector_dedup)
+    fill_middle, language_id, license_scan, line_dedup, near_dedup, piece_encoding, quality_ledger, secret_scan,
+    sharding, source_mix, top_products, vector_dedup)
 from pagefold.tables import read_table
 
 
@@ -94,3 +94,23 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.STRONG))
     return found.select("doc_id", *[count(kind) for kind in secret_scan.STRONG],
                         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts and order of every document's parts, with digests of the result and of the text it gives back."""
+    moved = fill_middle.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_middle.restore_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others.
+
+    Embeddings are rounded down to 64ths, which makes the products whole numbers.
+    """
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"),
+        F.forall("embedding", lambda x: F.abs(x) < float("inf")).alias("finite")).where("finite")
+    found = top_products.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+    return found.withColumn("score", F.col("score").cast("long"))
