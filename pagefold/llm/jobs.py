@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from pagefold.llm import (
     fill_middle, language_id, license_scan, line_dedup, near_dedup, piece_encoding, quality_ledger, secret_scan,
     sharding, source_mix, top_products, vector_dedup)
+from pagefold.session import new_work_dir
 from pagefold.tables import read_table
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurements, failed rules and verdict of every document."""
-    ledger = quality_ledger.rule_ledger(read_table(spark, folder, "documents"))
+    """Measurements, failed rules and verdict of every document, from a stored ledger."""
+    ledger = quality_ledger.store_ledger(read_table(spark, folder, "documents"), new_work_dir(spark, "quality-ledger"))
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_ledger.passes(quality_ledger.LENGTH_AND_REPEATS)).alias("base_failed"),
-        quality_ledger.passes(quality_ledger.STANDARD).alias("kept"), "fail_bits")
+        quality_ledger.passes(quality_ledger.STANDARD).alias("kept"), "fail_bits",
+        quality_ledger.sole_rule(quality_ledger.STANDARD).alias("sole_rule"))
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,15 @@ FEATURES = 4096
 SAMPLE_TEXTS = 2_000    # labelled texts to learn from, about equally many per language
 MIN_TEXTS = 5           # labelled texts a language needs to be learned
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"[^\W\d_]+")
 _BLOCK = 1 << 20
 
 
+def _has_letter(text: str) -> bool:
+    """Whether the text has a letter; numbers such as ½ or ² also match a word character."""
+    return any(map(str.isalpha, chain.from_iterable(m.group() for m in _WORD.finditer(text))))
+
+
 def features(text: str) -> np.ndarray:
     """Hashed counts of the text's n-grams of 1 to 3 characters, scaled to length one."""
     points = np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), np.uint32)
@@ -123,7 +128,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "ambiguous": False}, index=batch.index)
-            known = [i for i, t in enumerate(batch) if model and t is not None and _LETTER.search(t)]
+            known = [i for i, t in enumerate(batch) if model and t is not None and _has_letter(t)]
             for low in range(0, len(known), 1_000):
                 at = known[low:low + 1_000]
                 shares = model.scores(np.stack([features(batch.iat[i]) for i in at]))

@@ -22,16 +22,49 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-# Longer notices; a few words may differ.
+# Longer notices, as the licenses have them in their text or suggest them for file
+# headers; a few words may differ. The two versions of the GPL header differ in one
+# word, so a text may get both labels.
 NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("gpl-2.0", "licensed under the gnu general public license version 2"),
     ("gpl-3.0", "licensed under the gnu general public license version 3"),
     ("mit-grant", "released under the mit license"),
+    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy "
+                 "of this software and associated documentation files the software to deal in the software "
+                 "without restriction including without limitation the rights to use copy modify merge publish "
+                 "distribute sublicense and or sell copies of the software and to permit persons to whom the "
+                 "software is furnished to do so"),
     ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy "
                  "of this software and associated documentation files"),
+    ("isc-text", "permission to use copy modify and or distribute this software for any purpose with or without "
+                 "fee is hereby granted provided that the above copyright notice and this permission notice appear "
+                 "in all copies"),
     ("bsd-text", "redistribution and use in source and binary forms with or without "
                  "modification are permitted provided that the following conditions are met"),
+    ("bsd-3-text", "neither the name of the copyright holder nor the names of its contributors may be used to "
+                   "endorse or promote products derived from this software without specific prior written permission"),
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the "
+                   "license at http www apache org licenses license 2 0"),
+    ("gpl-2.0-or-later", "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                         "published by the free software foundation either version 2 of the license or at your "
+                         "option any later version"),
+    ("gpl-3.0-or-later", "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                         "published by the free software foundation either version 3 of the license or at your "
+                         "option any later version"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+             "published by the free software foundation"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as "
+             "published by the free software foundation"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2.0", "made available under the terms of the eclipse public license 2 0"),
+    ("zlib-text", "permission is granted to anyone to use this software for any purpose including commercial "
+                  "applications and to alter it and redistribute it freely subject to the following restrictions"),
+    ("boost-text", "permission is hereby granted free of charge to any person or organization obtaining a copy of "
+                   "the software and accompanying documentation covered by this license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "to the extent possible under law the author has waived all copyright and related or neighboring "
+                "rights to this work"),
     ("cc-by-4.0", "licensed under cc by 4 0"),
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),

@@ -76,7 +76,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``. Words are runs of characters other
     than ASCII white space. A null text counts as empty and fails
-    ``few_words``; repeated rows and null ids give one row each.
+    ``few_words``; repeated rows and null ids give one row each. Texts of any
+    length are measured whole; an empty table gives an empty ledger.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -97,6 +98,21 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     return measured.withColumn("fail_bits", bits.cast("long"))
 
 
+def store_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Write the ledger of ``docs`` to ``path`` and return the stored rows.
+
+    Policies and ablations that come later read these few numbers per document.
+    """
+    rule_ledger(docs).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def sole_rule(policy: Policy) -> Column:
+    """The rule that alone rejects a ledger row: without it, the document would pass ``policy``."""
+    bits = F.col("fail_bits").bitwiseAND(F.lit(policy.mask))
+    return F.coalesce(*[F.when(bits == BITS[name], F.lit(name)) for name in policy.rules])
+
+
 def passes(policy: Policy) -> Column:
     """Whether a ledger row passes ``policy``."""
     return F.col("fail_bits").bitwiseAND(F.lit(policy.mask)) == 0

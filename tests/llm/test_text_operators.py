@@ -41,7 +41,7 @@ def test_ablation_counts_what_each_rule_does(spark):
 
 
 def test_license_phrases_and_changed_notices(spark):
-    grant = license_scan.NOTICES[4][1]
+    grant = next(text for label, text in reversed(license_scan.NOTICES) if label == "mit-text")
     texts = ["Under the MIT  License, MIT-license; not mit licensed", grant.replace("charge", "any charge"),
              "Licensed under CC BY-NC 4.0.", "apache. License", "", None, "mit K license"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
