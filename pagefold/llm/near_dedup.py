@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from pagefold.llm.components import smallest_reachable
 from pagefold.llm.text import split_words
+from pagefold.operators.joins import bounded_broadcast
+from pagefold.operators.numbering import with_row_index
 from pagefold.session import shared_dir
 
 KMER = 4            # words
@@ -30,7 +32,12 @@ SIMILARITY = 0.8    # 1 - edit distance / words of the longer text
 PER_BAND = 1        # sketches in a band
 BANDS = 80
 MARKS = 16          # 64-bit words that mark which bins hold an odd number of words
-BLOCK = 256         # texts of a group that meet as many others in one task
+BLOCK = 1_024       # texts of a group that meet as many others in one task
+MAX_KEYS = 4_000_000    # short rows that are sent to every task rather than shuffled with the texts
+# A distinct text is one number: its words, up to LONGEST, above its place in a list.
+# So the smaller of two texts is the shorter one.
+PLACE_BITS = 40
+LONGEST = (1 << 22) - 1
 _SEED = 0x9E3779B97F4A7C15
 _HASHES = 1 << 20   # computed at once
 
@@ -150,10 +157,14 @@ def _lacking(a: str, b: str) -> Column:
     return F.greatest(F.size(a), F.size(b)) - F.size(F.array_intersect(a, b))
 
 
+def _n_words(text: Column) -> Column:
+    return F.shiftright(text, PLACE_BITS)
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``pairs(a, b, ...)`` with ``same``: whether the two texts align closely enough."""
-    left = texts.select(F.col("text_key").alias("a"), F.col("symbols").alias("x"))
-    right = texts.select(F.col("text_key").alias("b"), F.col("symbols").alias("y"))
+    left = texts.select(F.col("id").alias("a"), F.col("symbols").alias("x"))
+    right = texts.select(F.col("id").alias("b"), F.col("symbols").alias("y"))
     longer = F.greatest(F.length("x"), F.length("y"))
     # Most near copies differ in few words: a narrow band settles those, and
     # only the others are aligned in the full band.
@@ -171,15 +182,15 @@ def _linked_within(groups: DataFrame, similarity: float) -> DataFrame:
     its own. Texts are compared where they meet, so only links leave the join.
     """
     dealt = groups.withColumns({
-        "block": F.pmod(F.xxhash64("text_key"), "blocks"),
+        "block": F.pmod(F.xxhash64("id"), "blocks"),
         "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
     named = lambda rows, side: rows.select(*[F.col(c).alias(f"{c}_{side}") for c in (
-        "lead", "block", "other", "text_key", "n_words", "marks", "part", "bag", "symbols")])
-    longer = F.greatest("n_words_a", "n_words_b")
+        "lead", "block", "other", "id", "marks", "part", "bag", "symbols")])
+    longer, shorter = F.greatest(*[F.length(f"symbols_{x}") for x in "ab"]), F.least(*[F.length(f"symbols_{x}") for x in "ab"])
     limit = _most_edits(longer, similarity)
     # The cheapest tests come first; each spares most of the next one's work.
     alike = ((F.col("part_a") != F.col("part_b"))
-             & (longer - F.least("n_words_a", "n_words_b") <= limit)
+             & (longer - shorter <= limit)
              & (_marks_apart("marks_a", "marks_b") <= 2 * limit)
              & (_lacking("bag_a", "bag_b") <= limit)
              & (F.call_function("levenshtein", F.col("symbols_a"), F.col("symbols_b"), limit) >= 0))
@@ -189,7 +200,21 @@ def _linked_within(groups: DataFrame, similarity: float) -> DataFrame:
     every = named(dealt, "b").repartition("lead_b", "other_b", "block_b")
     return (odd.join(every, (F.col("lead_a") == F.col("lead_b")) & (F.col("block_a") == F.col("other_b"))
                      & (F.col("other_a") == F.col("block_b")) & alike)
-            .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b")))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+
+
+def _led(texts: DataFrame) -> DataFrame:
+    """``(a, b)``: each text with the shortest one, ``b``, of every bucket of equal bands that it is in.
+
+    Most bands occur in one text only. They are dropped while rows hold nothing but
+    a band and a number; the two texts of a pair are then known without a join.
+    """
+    members = texts.select("id", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("id").alias("b"), F.max("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    larger = bounded_broadcast(buckets.where("n > 2").select("bucket", "b"), MAX_KEYS)
+    return (buckets.where("n = 2").select("a", "b")
+            .union(members.join(larger, "bucket").where("id != b").select(F.col("id").alias("a"), "b"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -209,55 +234,51 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     do not yet join to them. So a group of near copies costs two alignments per
     text, whatever its size.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", F.unhex(F.md5("text")).alias("text_key"), _word_hashes(F.col("text")).alias("words"))
-    sketched = keyed.mapInArrow(
-        _sketch, "doc_id long, text_key binary, n_words int, bands array<long>"
-    ).checkpoint()
-    texts = sketched.groupBy("text_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_words").alias("n_words"),
-        F.first("bands").alias("bands"))
-    members = texts.select("text_key", "n_words", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min(F.struct("n_words", "text_key")).alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    led = members.join(buckets, "bucket").where("text_key != lead.text_key").select(
-        F.col("text_key").alias("a"), F.col("lead.text_key").alias("b"), "n_words",
-        (members["n_words"] - F.col("lead.n_words") <= _most_edits(members["n_words"], similarity)).alias("close")
-    ).distinct().checkpoint()
-
-    needed = led.select(F.col("a").alias("text_key")).union(led.select("b")).distinct()
-    wanted = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(needed, "text_key", "left_semi")
-    words = wanted.dropDuplicates(["text_key"]).select("text_key", _word_hashes(F.col("text")).alias("words"))
-    symbols = words.select("text_key", _symbols(F.col("words")).alias("symbols")).checkpoint()
+        "doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
+    sketched = keyed.select("doc_id", "text_key", _word_hashes(F.col("text")).alias("words")).mapInArrow(
+        _sketch, "doc_id long, text_key binary, n_words int, bands array<long>")
+    texts = with_row_index(sketched.groupBy("text_key").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands")), "place")
+    number = F.shiftleft(F.least("n_words", F.lit(LONGEST)).cast("long"), PLACE_BITS) + F.col("place")
+    texts = texts.withColumn("id", number)
+    led = _led(texts).withColumn("close", _n_words(F.col("a")) - _n_words(F.col("b"))
+                                 <= _most_edits(_n_words(F.col("a")), similarity)).checkpoint()
+
+    needed = led.select(F.col("a").alias("id")).union(led.select("b")).distinct()
+    needed = texts.select("id", "text_key", "first_id").join(needed, "id", "left_semi").checkpoint()
+    # The texts are read again where they lie; only what is compared is stored.
+    words = keyed.join(bounded_broadcast(needed.withColumnRenamed("first_id", "doc_id"), MAX_KEYS), ["text_key", "doc_id"]).select(
+        "id", _word_hashes(F.col("text")).alias("words"))
+    symbols = words.select("id", _symbols(F.col("words")).alias("symbols")).dropDuplicates(["id"]).checkpoint()
     # Texts too different in length need no alignment.
     checked = _aligned(led.where("close").drop("close"), symbols, similarity).union(
-        led.where("NOT close").select("a", "b", "n_words", F.lit(False).alias("same"))).checkpoint()
+        led.where("NOT close").select("a", "b", F.lit(False).alias("same"))).checkpoint()
 
     mixed = checked.groupBy("b").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
-        F.min(F.when(~F.col("same"), F.struct("n_words", "a")))["a"].alias("second")).where("second IS NOT NULL")
+        F.min(F.when(~F.col("same"), F.col("a"))).alias("second")).where("second IS NOT NULL")
     grouped = checked.join(mixed, "b").checkpoint()
     second = grouped.where("a != second").select("a", F.col("second").alias("b")).distinct()
     joined = smallest_reachable(checked.where("same").select("a", "b").union(
         _aligned(second, symbols, similarity).where("same").select("a", "b")))
-
-    bags = words.join(grouped.select(F.col("a").alias("text_key")).distinct(), "text_key", "left_semi").select(
-        "text_key", _word_bag(F.col("words")).alias("bag"), _marks(F.col("words")).alias("marks"))
-    groups = (grouped.select(F.col("b").alias("lead"), F.col("a").alias("text_key"), "n_words", "blocks",
-                             (~F.col("same")).alias("odd"))
-              .join(symbols, "text_key").join(bags, "text_key")
-              .join(joined, F.col("text_key") == F.col("id"), "left")
-              .withColumn("part", F.coalesce("component", "text_key")).drop("id", "component").checkpoint())
+    parts = joined.select("id", F.col("component").alias("part"))
+
+    odd = grouped.select(F.col("a").alias("id")).distinct()
+    bags = words.join(odd, "id", "left_semi").select(
+        "id", _word_bag(F.col("words")).alias("bag"), _marks(F.col("words")).alias("marks")).dropDuplicates(["id"])
+    groups = (grouped.select(F.col("b").alias("lead"), F.col("a").alias("id"), "blocks", (~F.col("same")).alias("odd"))
+              .join(bags.join(symbols, "id").join(parts, "id", "left"), "id")
+              .withColumn("part", F.coalesce("part", "id")))
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
         _linked_within(groups, similarity))
 
-    ids = texts.select("text_key", "first_id")
-    linked = (links.join(ids.select(F.col("text_key").alias("a"), F.col("first_id").alias("x")), "a")
-              .join(ids.select(F.col("text_key").alias("b"), F.col("first_id").alias("y")), "b"))
+    ids = texts.select("id", "first_id")
+    linked = (links.join(ids.select(F.col("id").alias("a"), F.col("first_id").alias("x")), "a")
+              .join(ids.select(F.col("id").alias("b"), F.col("first_id").alias("y")), "b"))
     groups = smallest_reachable(linked.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    copies = sketched.join(ids, "text_key").select("doc_id", "first_id")
+    copies = keyed.select("doc_id", "text_key").join(texts.select("text_key", "first_id"), "text_key")
     # A repeated id may carry several texts; its smallest group stands for all.
     grouped = (copies.join(groups, copies["first_id"] == groups["id"], "left")
                .groupBy(F.col("doc_id").alias("_doc"))
