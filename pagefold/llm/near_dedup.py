@@ -162,17 +162,27 @@ def _n_words(text: Column) -> Column:
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``pairs(a, b, ...)`` with ``same``: whether the two texts align closely enough."""
-    left = texts.select(F.col("id").alias("a"), F.col("symbols").alias("x"))
-    right = texts.select(F.col("id").alias("b"), F.col("symbols").alias("y"))
-    longer = F.greatest(F.length("x"), F.length("y"))
-    # Most near copies differ in few words: a narrow band settles those, and
-    # only the others are aligned in the full band.
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumns({"limit": _most_edits(longer, similarity), "narrow": F.floor(longer * 0.06).cast("int")})
-            .select(*pairs.columns, F.expr(
-                "abs(length(x) - length(y)) <= limit AND (levenshtein(x, y, narrow) >= 0 "
-                "OR levenshtein(x, y, limit) >= 0)").alias("same")))
+    """``pairs(a, b)`` with ``same``: whether the two texts align closely enough.
+
+    Pairs whose marks differ too much are settled before any text is shuffled.
+    """
+    side = lambda column, name, at: texts.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{at}"))
+    longer = F.greatest(_n_words(F.col("a")), _n_words(F.col("b")))
+    # The words of the longest texts are not counted to the end.
+    far = (_marks_apart("marks_a", "marks_b") > 2 * _most_edits(longer, similarity)) & (longer < LONGEST)
+    marked = (pairs.join(side("marks", "a", "a"), "a").join(side("marks", "b", "b"), "b")
+              .select("a", "b", far.alias("far")).checkpoint())
+    x, y = F.col("symbols_a"), F.col("symbols_b")
+    limit = _most_edits(F.greatest(F.length(x), F.length(y)), similarity)
+    # Words that the other text lacks altogether each take an edit. Most near copies
+    # differ in few words: a narrow band settles those, the others need the full one.
+    close = ((F.abs(F.length(x) - F.length(y)) <= limit)
+             & (F.length(F.call_function("translate", x, y, F.lit(""))) <= limit)
+             & ((F.call_function("levenshtein", x, y, F.floor(limit * 0.3).cast("int")) >= 0)
+                | (F.call_function("levenshtein", x, y, limit) >= 0)))
+    compared = (marked.where("NOT far").drop("far").join(side("symbols", "a", "a"), "a")
+                .join(side("symbols", "b", "b"), "b").select("a", "b", close.alias("same")))
+    return compared.union(marked.where("far").select("a", "b", F.lit(False).alias("same")))
 
 
 def _linked_within(groups: DataFrame, similarity: float) -> DataFrame:
@@ -251,26 +261,28 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # The texts are read again where they lie; only what is compared is stored.
     words = keyed.join(bounded_broadcast(needed.withColumnRenamed("first_id", "doc_id"), MAX_KEYS), ["text_key", "doc_id"]).select(
         "id", _word_hashes(F.col("text")).alias("words"))
-    symbols = words.select("id", _symbols(F.col("words")).alias("symbols")).dropDuplicates(["id"]).checkpoint()
+    symbols = words.select("id", _symbols(F.col("words")).alias("symbols"), _marks(F.col("words")).alias("marks")
+                           ).dropDuplicates(["id"]).checkpoint()
     # Texts too different in length need no alignment.
     checked = _aligned(led.where("close").drop("close"), symbols, similarity).union(
         led.where("NOT close").select("a", "b", F.lit(False).alias("same"))).checkpoint()
 
-    mixed = checked.groupBy("b").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
-        F.min(F.when(~F.col("same"), F.col("a"))).alias("second")).where("second IS NOT NULL")
-    grouped = checked.join(mixed, "b").checkpoint()
-    second = grouped.where("a != second").select("a", F.col("second").alias("b")).distinct()
+    shortest = checked.where("NOT same").groupBy("b").agg(F.min("a").alias("second"))
+    second = checked.join(shortest, "b").where("a != second").select("a", F.col("second").alias("b")).distinct()
     joined = smallest_reachable(checked.where("same").select("a", "b").union(
         _aligned(second, symbols, similarity).where("same").select("a", "b")))
-    parts = joined.select("id", F.col("component").alias("part"))
-
-    odd = grouped.select(F.col("a").alias("id")).distinct()
-    bags = words.join(odd, "id", "left_semi").select(
-        "id", _word_bag(F.col("words")).alias("bag"), _marks(F.col("words")).alias("marks")).dropDuplicates(["id"])
-    groups = (grouped.select(F.col("b").alias("lead"), F.col("a").alias("id"), "blocks", (~F.col("same")).alias("odd"))
-              .join(bags.join(symbols, "id").join(parts, "id", "left"), "id")
-              .withColumn("part", F.coalesce("part", "id")))
+
+    # Groups whose texts these links already join need no more work, nor do such texts among each other.
+    part = lambda of, name: joined.select(F.col("id").alias(of), F.col("component").alias(name))
+    led = checked.join(part("a", "part"), "a", "left").join(part("b", "lead_part"), "b", "left").select(
+        F.col("a").alias("id"), F.col("b").alias("lead"), F.coalesce("part", "a").alias("part"),
+        (F.coalesce("part", "a") != F.coalesce("lead_part", "b")).alias("odd")).checkpoint()
+    mixed = led.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
+                                    F.count_if("odd").alias("odds"), F.count(F.lit(1)).alias("n"))
+    grouped = led.join(mixed.where("odds > 0 AND n > 1").drop("odds", "n"), "lead").checkpoint()
+    bags = words.join(grouped.select("id").distinct(), "id", "left_semi").select(
+        "id", _word_bag(F.col("words")).alias("bag")).dropDuplicates(["id"])
+    groups = grouped.join(bags.join(symbols, "id"), "id")
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
         _linked_within(groups, similarity))
 
