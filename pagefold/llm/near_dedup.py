@@ -174,12 +174,12 @@ def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
               .select("a", "b", far.alias("far")).checkpoint())
     x, y = F.col("symbols_a"), F.col("symbols_b")
     limit = _most_edits(F.greatest(F.length(x), F.length(y)), similarity)
-    # Words that the other text lacks altogether each take an edit. Most near copies
-    # differ in few words: a narrow band settles those, the others need the full one.
+    # Most near copies differ in few words and a narrow band settles them. Words that
+    # the other text lacks altogether each take an edit, which settles most other pairs.
+    within = lambda share: F.call_function("levenshtein", x, y, F.floor(limit * share).cast("int")) >= 0
     close = ((F.abs(F.length(x) - F.length(y)) <= limit)
-             & (F.length(F.call_function("translate", x, y, F.lit(""))) <= limit)
-             & ((F.call_function("levenshtein", x, y, F.floor(limit * 0.3).cast("int")) >= 0)
-                | (F.call_function("levenshtein", x, y, limit) >= 0)))
+             & (within(0.03) | ((F.length(F.call_function("translate", x, y, F.lit(""))) <= limit)
+                                & (within(0.3) | within(1.0)))))
     compared = (marked.where("NOT far").drop("far").join(side("symbols", "a", "a"), "a")
                 .join(side("symbols", "b", "b"), "b").select("a", "b", close.alias("same")))
     return compared.union(marked.where("far").select("a", "b", F.lit(False).alias("same")))
@@ -238,11 +238,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     id share its group.
 
     Equal texts are compared once. The shortest text of a bucket of equal bands
-    leads it, and texts led by the same one form a group. Each is aligned with its
-    lead and, where some differ from that, with the shortest of those too. Texts
-    that differ are then compared with the texts of their group that these links
-    do not yet join to them. So a group of near copies costs two alignments per
-    text, whatever its size.
+    leads it, and texts led by the same one form a group. Each text is aligned with
+    one of its leads, then with those that this has not joined to it and, where
+    some differ from their lead, with the shortest of those. Only what is still apart
+    within a group is compared text by text. So a group of near copies costs a few
+    alignments per text, whatever its size. Texts of any length are compared whole,
+    and an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
@@ -263,9 +264,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "id", _word_hashes(F.col("text")).alias("words"))
     symbols = words.select("id", _symbols(F.col("words")).alias("symbols"), _marks(F.col("words")).alias("marks")
                            ).dropDuplicates(["id"]).checkpoint()
-    # Texts too different in length need no alignment.
-    checked = _aligned(led.where("close").drop("close"), symbols, similarity).union(
-        led.where("NOT close").select("a", "b", F.lit(False).alias("same"))).checkpoint()
+    # Near copies of one text share many leads. One link each joins most of them, and
+    # only pairs that this leaves apart are aligned too, if their lengths allow it.
+    once = led.where("close").groupBy("a").agg(F.min("b").alias("b"))
+    joined = smallest_reachable(_aligned(once, symbols, similarity).where("same").select("a", "b"))
+    part = lambda of: joined.select(F.col("id").alias(of), F.col("component").alias(f"part_{of}"))
+    apart = F.coalesce("part_a", "a") != F.coalesce("part_b", "b")
+    led = led.join(part("a"), "a", "left").join(part("b"), "b", "left").select(
+        "a", "b", "close", apart.alias("apart")).checkpoint()
+    checked = _aligned(led.where("apart AND close").select("a", "b"), symbols, similarity).union(
+        led.where("NOT (apart AND close)").select("a", "b", (~F.col("apart")).alias("same"))).checkpoint()
 
     shortest = checked.where("NOT same").groupBy("b").agg(F.min("a").alias("second"))
     second = checked.join(shortest, "b").where("a != second").select("a", F.col("second").alias("b")).distinct()
@@ -273,10 +281,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         _aligned(second, symbols, similarity).where("same").select("a", "b")))
 
     # Groups whose texts these links already join need no more work, nor do such texts among each other.
-    part = lambda of, name: joined.select(F.col("id").alias(of), F.col("component").alias(name))
-    led = checked.join(part("a", "part"), "a", "left").join(part("b", "lead_part"), "b", "left").select(
-        F.col("a").alias("id"), F.col("b").alias("lead"), F.coalesce("part", "a").alias("part"),
-        (F.coalesce("part", "a") != F.coalesce("lead_part", "b")).alias("odd")).checkpoint()
+    part = lambda of: joined.select(F.col("id").alias(of), F.col("component").alias(f"part_{of}"))
+    led = checked.join(part("a"), "a", "left").join(part("b"), "b", "left").select(
+        F.col("a").alias("id"), F.col("b").alias("lead"), F.coalesce("part_a", "a").alias("part"),
+        apart.alias("odd")).checkpoint()
     mixed = led.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
                                     F.count_if("odd").alias("odds"), F.count(F.lit(1)).alias("n"))
     grouped = led.join(mixed.where("odds > 0 AND n > 1").drop("odds", "n"), "lead").checkpoint()
