@@ -119,13 +119,6 @@ def _symbols(words: Column) -> Column:
     return F.pandas_udf(write, "string")(words)
 
 
-def _word_bag(words: Column) -> Column:
-    """One number per word and occurrence: the text as a set, whatever its order."""
-    def number(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda w: np.unique((_labelled(w.astype(np.uint64)) >> np.uint64(33)).astype(np.int32)))
-    return F.pandas_udf(number, "array<int>")(words)
-
-
 def _marks(words: Column) -> Column:
     """Words dealt over bins, one bit per bin: whether it holds an odd number of them."""
     def mark(hashes: np.ndarray) -> np.ndarray:
@@ -148,13 +141,9 @@ def _most_edits(longer: Column, similarity: float) -> Column:
     return F.floor(longer * F.lit(round(1 - similarity, 6)) + 1e-9).cast("int")
 
 
-def _lacking(a: str, b: str) -> Column:
-    """Words that one of two bags has and the other lacks, the larger number of the two.
-
-    An edit brings in one word at most, so texts are at least as many edits
-    apart. Numbers that collide only lower the count.
-    """
-    return F.greatest(F.size(a), F.size(b)) - F.size(F.array_intersect(a, b))
+def _lacking(x: Column, y: Column) -> Column:
+    """Words of ``x`` that ``y`` has nowhere; each takes an edit."""
+    return F.length(F.call_function("translate", x, y, F.lit("")))
 
 
 def _n_words(text: Column) -> Column:
@@ -178,7 +167,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     # the other text lacks altogether each take an edit, which settles most other pairs.
     within = lambda share: F.call_function("levenshtein", x, y, F.floor(limit * share).cast("int")) >= 0
     close = ((F.abs(F.length(x) - F.length(y)) <= limit)
-             & (within(0.03) | ((F.length(F.call_function("translate", x, y, F.lit(""))) <= limit)
+             & (within(0.03) | ((_lacking(x, y) <= limit)
                                 & (within(0.3) | within(1.0)))))
     compared = (marked.where("NOT far").drop("far").join(side("symbols", "a", "a"), "a")
                 .join(side("symbols", "b", "b"), "b").select("a", "b", close.alias("same")))
@@ -195,15 +184,16 @@ def _linked_within(groups: DataFrame, similarity: float) -> DataFrame:
         "block": F.pmod(F.xxhash64("id"), "blocks"),
         "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
     named = lambda rows, side: rows.select(*[F.col(c).alias(f"{c}_{side}") for c in (
-        "lead", "block", "other", "id", "marks", "part", "bag", "symbols")])
-    longer, shorter = F.greatest(*[F.length(f"symbols_{x}") for x in "ab"]), F.least(*[F.length(f"symbols_{x}") for x in "ab"])
+        "lead", "block", "other", "id", "marks", "part", "symbols")])
+    x, y = F.col("symbols_a"), F.col("symbols_b")
+    longer, shorter = F.greatest(F.length(x), F.length(y)), F.least(F.length(x), F.length(y))
     limit = _most_edits(longer, similarity)
     # The cheapest tests come first; each spares most of the next one's work.
     alike = ((F.col("part_a") != F.col("part_b"))
              & (longer - shorter <= limit)
              & (_marks_apart("marks_a", "marks_b") <= 2 * limit)
-             & (_lacking("bag_a", "bag_b") <= limit)
-             & (F.call_function("levenshtein", F.col("symbols_a"), F.col("symbols_b"), limit) >= 0))
+             & (_lacking(x, y) <= limit) & (_lacking(y, x) <= limit)
+             & (F.call_function("levenshtein", x, y, limit) >= 0))
     # The blocks are even already: an explicit repartition() keeps adaptive
     # execution from splitting both sides once more.
     odd = named(dealt.where("odd"), "a").repartition("lead_a", "block_a", "other_a")
@@ -288,9 +278,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     mixed = led.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
                                     F.count_if("odd").alias("odds"), F.count(F.lit(1)).alias("n"))
     grouped = led.join(mixed.where("odds > 0 AND n > 1").drop("odds", "n"), "lead").checkpoint()
-    bags = words.join(grouped.select("id").distinct(), "id", "left_semi").select(
-        "id", _word_bag(F.col("words")).alias("bag")).dropDuplicates(["id"])
-    groups = grouped.join(bags.join(symbols, "id"), "id")
+    groups = grouped.join(symbols, "id")
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
         _linked_within(groups, similarity))
 
