@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing, skew splitting and size-checked broadcast joins) and no web UI.
@@ -54,3 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the shared folder for one run."""
     return f"{shared_dir(spark)}/pagefold-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read back, to cut its lineage in loops.
+
+    checkpoint() would keep the planner's size estimate. Every join multiplies that
+    estimate, so after some rounds it has millions of digits and planning never ends.
+    Here it starts again from the size of the files.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
