@@ -21,7 +21,7 @@ from pagefold.llm.components import smallest_reachable
 from pagefold.llm.text import split_words
 from pagefold.operators.joins import bounded_broadcast
 from pagefold.operators.numbering import with_row_index
-from pagefold.session import shared_dir
+from pagefold.session import stored
 
 KMER = 4            # words
 KEPT = 2            # k-mers in a sketch
@@ -32,7 +32,9 @@ SIMILARITY = 0.8    # 1 - edit distance / words of the longer text
 PER_BAND = 1        # sketches in a band
 BANDS = 80
 MARKS = 16          # 64-bit words that mark which bins hold an odd number of words
-BLOCK = 1_024       # texts of a group that meet as many others in one task
+FINE_MARKS = 64     # the same for the few texts that are compared within a group
+BLOCK = 256         # texts of a group that meet as many others in one task
+MARKED_BLOCK = 4_096    # the same where only their marks meet
 MAX_KEYS = 4_000_000    # short rows that are sent to every task rather than shuffled with the texts
 # A distinct text is one number: its words, up to LONGEST, above its place in a list.
 # So the smaller of two texts is the shorter one.
@@ -119,13 +121,21 @@ def _symbols(words: Column) -> Column:
     return F.pandas_udf(write, "string")(words)
 
 
-def _marks(words: Column) -> Column:
+def _odd_bins(words: np.ndarray, longs: int) -> np.ndarray:
     """Words dealt over bins, one bit per bin: whether it holds an odd number of them."""
-    def mark(hashes: np.ndarray) -> np.ndarray:
-        bins = (_labelled(hashes.astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % (64 * MARKS)
-        odd = np.bincount(bins, minlength=64 * MARKS) % 2
-        return np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return F.pandas_udf(lambda batch: batch.map(mark), "array<long>")(words)
+    bins = (_labelled(words.astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % (64 * longs)
+    odd = np.bincount(bins, minlength=64 * longs) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _marks(words: Column) -> Column:
+    return F.pandas_udf(lambda batch: batch.map(lambda w: _odd_bins(w, MARKS)), "array<long>")(words)
+
+
+def _fine_marks(symbols: Column) -> Column:
+    def mark(text: str) -> np.ndarray:
+        return _odd_bins(np.frombuffer(text.encode("utf-32-le"), np.uint32), FINE_MARKS)
+    return F.pandas_udf(lambda batch: batch.map(mark), "array<long>")(symbols)
 
 
 def _marks_apart(a: str, b: str) -> Column:
@@ -133,6 +143,11 @@ def _marks_apart(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(MARKS)), F.lit(0))
 
 
+def _fine_marks_apart(a: str, b: str) -> Column:
+    differ = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+
+
 def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(w))
 
@@ -150,6 +165,10 @@ def _n_words(text: Column) -> Column:
     return F.shiftright(text, PLACE_BITS)
 
 
+def _place(text: Column) -> Column:
+    return text.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``pairs(a, b)`` with ``same``: whether the two texts align closely enough.
 
@@ -160,7 +179,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     # The words of the longest texts are not counted to the end.
     far = (_marks_apart("marks_a", "marks_b") > 2 * _most_edits(longer, similarity)) & (longer < LONGEST)
     marked = (pairs.join(side("marks", "a", "a"), "a").join(side("marks", "b", "b"), "b")
-              .select("a", "b", far.alias("far")).checkpoint())
+              .select("a", "b", far.alias("far")).transform(stored))
     x, y = F.col("symbols_a"), F.col("symbols_b")
     limit = _most_edits(F.greatest(F.length(x), F.length(y)), similarity)
     # Most near copies differ in few words and a narrow band settles them. Words that
@@ -174,33 +193,68 @@ def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return compared.union(marked.where("far").select("a", "b", F.lit(False).alias("same")))
 
 
-def _linked_within(groups: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` of the ``odd`` texts to texts of the same group in another part.
+def _in_parts(led: DataFrame, joined: DataFrame) -> DataFrame:
+    """``led(id, lead)`` with each text's ``part``, and whether it is ``odd``: not in its lead's part.
+
+    A part is what the links of ``joined(id, component)`` hold together. Groups without an
+    odd text, or with a single text, have nothing left to compare and are dropped.
+    """
+    part = lambda of: joined.select(F.col("id").alias(of), F.col("component").alias(f"part_{of}"))
+    own, leads = F.coalesce("part_id", "id"), F.coalesce("part_lead", "lead")
+    parted = led.join(part("id"), "id", "left").join(part("lead"), "lead", "left").select(
+        "id", "lead", own.alias("part"), (own != leads).alias("odd")).transform(stored)
+    open_groups = parted.groupBy("lead").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("odd").alias("odds")).where("odds > 0 AND n > 1")
+    return parted.join(open_groups.drop("odds"), "lead")
+
 
-    A group is dealt out in blocks, and each pair of blocks meets in a task of
-    its own. Texts are compared where they meet, so only links leave the join.
+def _meetings(groups: DataFrame, block: int, alike: Column) -> DataFrame:
+    """Pairs of texts in one group but different parts that are ``alike``, columns named ``_a`` and ``_b``.
+
+    A group is dealt out in blocks of about ``block`` texts, and each pair of
+    blocks meets in a task of its own.
     """
-    dealt = groups.withColumns({
+    dealt = groups.withColumn("blocks", F.ceil(F.col("n") / block)).withColumns({
         "block": F.pmod(F.xxhash64("id"), "blocks"),
-        "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
-    named = lambda rows, side: rows.select(*[F.col(c).alias(f"{c}_{side}") for c in (
-        "lead", "block", "other", "id", "marks", "part", "symbols")])
+        "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))}).drop("blocks", "n")
+    named = lambda rows, side: rows.select(*[F.col(c).alias(f"{c}_{side}") for c in dealt.columns])
+    # The blocks are even already: an explicit repartition() keeps adaptive
+    # execution from splitting both sides once more.
+    odd = named(dealt.where("odd"), "a").repartition("lead_a", "block_a", "other_a")
+    every = named(dealt, "b").repartition("lead_b", "other_b", "block_b")
+    return odd.join(every, (F.col("lead_a") == F.col("lead_b")) & (F.col("block_a") == F.col("other_b"))
+                    & (F.col("other_a") == F.col("block_b")) & (F.col("part_a") != F.col("part_b")) & alike)
+
+
+def _may_link(groups: DataFrame, similarity: float) -> DataFrame:
+    """``(lead, id, nearest)``: texts whose marks allow a link to another part of their group.
+
+    Only numbers and marks meet here, and what leaves is one row per text, however many
+    others it may link to. ``nearest`` holds the place of the one with the closest marks.
+    """
+    a, b = _n_words(F.col("id_a")), _n_words(F.col("id_b"))
+    longer, apart = F.greatest(a, b), _marks_apart("marks_a", "marks_b")
+    limit = _most_edits(longer, similarity)
+    # The words of the longest texts are not counted to the end.
+    surplus = longer - F.least(a, b)    # each of these words takes an edit that changes one bin
+    alike = (surplus <= limit) & ((longer >= LONGEST) | (apart <= 2 * limit - surplus))
+    towards = lambda at, to: F.struct(F.col(f"id_{at}").alias("id"), (
+        F.shiftleft(apart.cast("long"), PLACE_BITS) + _place(F.col(f"id_{to}"))).alias("nearest"))
+    return (_meetings(groups, MARKED_BLOCK, alike)
+            .select(F.col("lead_a").alias("lead"), F.explode(F.array(towards("a", "b"), towards("b", "a"))).alias("met"))
+            .groupBy("lead", "met.id").agg(F.min("met.nearest").alias("nearest")))
+
+
+def _linked_parts(groups: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between parts of a group, by aligning their texts where they meet."""
     x, y = F.col("symbols_a"), F.col("symbols_b")
     longer, shorter = F.greatest(F.length(x), F.length(y)), F.least(F.length(x), F.length(y))
     limit = _most_edits(longer, similarity)
     # The cheapest tests come first; each spares most of the next one's work.
-    alike = ((F.col("part_a") != F.col("part_b"))
-             & (longer - shorter <= limit)
-             & (_marks_apart("marks_a", "marks_b") <= 2 * limit)
-             & (_lacking(x, y) <= limit) & (_lacking(y, x) <= limit)
+    alike = ((longer - shorter <= limit)
+             & (_fine_marks_apart("marks_a", "marks_b") <= 2 * limit - (longer - shorter))
              & (F.call_function("levenshtein", x, y, limit) >= 0))
-    # The blocks are even already: an explicit repartition() keeps adaptive
-    # execution from splitting both sides once more.
-    odd = named(dealt.where("odd"), "a").repartition("lead_a", "block_a", "other_a")
-    every = named(dealt, "b").repartition("lead_b", "other_b", "block_b")
-    return (odd.join(every, (F.col("lead_a") == F.col("lead_b")) & (F.col("block_a") == F.col("other_b"))
-                     & (F.col("other_a") == F.col("block_b")) & alike)
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    return _meetings(groups, BLOCK, alike).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
 
 
 def _led(texts: DataFrame) -> DataFrame:
@@ -211,7 +265,7 @@ def _led(texts: DataFrame) -> DataFrame:
     """
     members = texts.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.min("id").alias("b"), F.max("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+        F.min("id").alias("b"), F.max("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").transform(stored)
     larger = bounded_broadcast(buckets.where("n > 2").select("bucket", "b"), MAX_KEYS)
     return (buckets.where("n = 2").select("a", "b")
             .union(members.join(larger, "bucket").where("id != b").select(F.col("id").alias("a"), "b"))).distinct()
@@ -235,7 +289,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     alignments per text, whatever its size. Texts of any length are compared whole,
     and an empty table gives an empty result.
     """
-    shared_dir(docs.sparkSession)
     keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
     sketched = keyed.select("doc_id", "text_key", _word_hashes(F.col("text")).alias("words")).mapInArrow(
@@ -245,15 +298,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     number = F.shiftleft(F.least("n_words", F.lit(LONGEST)).cast("long"), PLACE_BITS) + F.col("place")
     texts = texts.withColumn("id", number)
     led = _led(texts).withColumn("close", _n_words(F.col("a")) - _n_words(F.col("b"))
-                                 <= _most_edits(_n_words(F.col("a")), similarity)).checkpoint()
+                                 <= _most_edits(_n_words(F.col("a")), similarity)).transform(stored)
 
     needed = led.select(F.col("a").alias("id")).union(led.select("b")).distinct()
-    needed = texts.select("id", "text_key", "first_id").join(needed, "id", "left_semi").checkpoint()
+    needed = texts.select("id", "text_key", "first_id").join(needed, "id", "left_semi").transform(stored)
     # The texts are read again where they lie; only what is compared is stored.
     words = keyed.join(bounded_broadcast(needed.withColumnRenamed("first_id", "doc_id"), MAX_KEYS), ["text_key", "doc_id"]).select(
         "id", _word_hashes(F.col("text")).alias("words"))
     symbols = words.select("id", _symbols(F.col("words")).alias("symbols"), _marks(F.col("words")).alias("marks")
-                           ).dropDuplicates(["id"]).checkpoint()
+                           ).dropDuplicates(["id"]).transform(stored)
     # Near copies of one text share many leads. One link each joins most of them, and
     # only pairs that this leaves apart are aligned too, if their lengths allow it.
     once = led.where("close").groupBy("a").agg(F.min("b").alias("b"))
@@ -261,26 +314,26 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     part = lambda of: joined.select(F.col("id").alias(of), F.col("component").alias(f"part_{of}"))
     apart = F.coalesce("part_a", "a") != F.coalesce("part_b", "b")
     led = led.join(part("a"), "a", "left").join(part("b"), "b", "left").select(
-        "a", "b", "close", apart.alias("apart")).checkpoint()
+        "a", "b", "close", apart.alias("apart")).transform(stored)
     checked = _aligned(led.where("apart AND close").select("a", "b"), symbols, similarity).union(
-        led.where("NOT (apart AND close)").select("a", "b", (~F.col("apart")).alias("same"))).checkpoint()
+        led.where("NOT (apart AND close)").select("a", "b", (~F.col("apart")).alias("same"))).transform(stored)
 
     shortest = checked.where("NOT same").groupBy("b").agg(F.min("a").alias("second"))
     second = checked.join(shortest, "b").where("a != second").select("a", F.col("second").alias("b")).distinct()
     joined = smallest_reachable(checked.where("same").select("a", "b").union(
         _aligned(second, symbols, similarity).where("same").select("a", "b")))
 
-    # Groups whose texts these links already join need no more work, nor do such texts among each other.
-    part = lambda of: joined.select(F.col("id").alias(of), F.col("component").alias(f"part_{of}"))
-    led = checked.join(part("a"), "a", "left").join(part("b"), "b", "left").select(
-        F.col("a").alias("id"), F.col("b").alias("lead"), F.coalesce("part_a", "a").alias("part"),
-        apart.alias("odd")).checkpoint()
-    mixed = led.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
-                                    F.count_if("odd").alias("odds"), F.count(F.lit(1)).alias("n"))
-    grouped = led.join(mixed.where("odds > 0 AND n > 1").drop("odds", "n"), "lead").checkpoint()
-    groups = grouped.join(symbols, "id")
+    # What is still apart within a group meets by marks first. Texts that may link at all
+    # are aligned with the nearest by marks, and only those still apart then meet as texts.
+    led = checked.select(F.col("a").alias("id"), F.col("b").alias("lead"))
+    near = _may_link(_in_parts(led, joined).join(symbols.drop("symbols"), "id"), similarity).transform(stored)
+    nearest = near.groupBy("id").agg(_place(F.min("nearest")).alias("place")).join(
+        symbols.select(F.col("id").alias("b"), _place(F.col("id")).alias("place")), "place")
+    joined = smallest_reachable(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
+        _aligned(nearest.select(F.col("id").alias("a"), "b"), symbols, similarity).where("same").select("a", "b")))
+    left = _in_parts(near.select("id", "lead"), joined).join(symbols.drop("marks"), "id")
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(
-        _linked_within(groups, similarity))
+        _linked_parts(left.withColumn("marks", _fine_marks(F.col("symbols"))), similarity))
 
     ids = texts.select("id", "first_id")
     linked = (links.join(ids.select(F.col("id").alias("a"), F.col("first_id").alias("x")), "a")
