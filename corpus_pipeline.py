@@ -16,12 +16,22 @@ from pagefold.llm import language_id, line_dedup, near_dedup, piece_encoding, so
 from pagefold.session import new_work_dir
 from pagefold.tables import read_table
 
+TEXTS_PER_BATCH = 500
+BYTES_PER_BATCH = 8 << 20
+
+
+def _pass_few_texts(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in small batches, so that long ones fit into an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a recognisable language and fill in missing labels.
 
     With too few labels to learn from, only texts without letters are dropped.
     """
+    _pass_few_texts(spark)
     model = language_id.learn(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -38,6 +48,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _pass_few_texts(spark)
     gone = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
@@ -66,6 +77,7 @@ def number_as_written(docs: DataFrame) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with their number and the document's place in the mix."""
+    _pass_few_texts(spark)
     model = piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ids = piece_encoding.encode_pieces(
         number_as_written(docs).select("doc_id", "source", "lang", "place", "text"), model)
