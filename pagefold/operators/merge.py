@@ -202,12 +202,13 @@ def distinct_alias_counts(kept: DataFrame) -> DataFrame:
 def most_aliased(kept: DataFrame, seq: str = "seq") -> DataFrame:
     """Per key: displayed title, distinct alias titles and body length in code points.
 
-    The winner's text goes through one partial aggregation and one shuffle;
-    the alias count runs over narrow columns and joins back on ``doc_key``.
+    Texts are measured before the aggregation, which may sort its rows, so none
+    is sorted or shuffled. The alias count joins back on ``doc_key``.
     """
     article = ~F.col("is_redirect")
-    per_key = kept.groupBy("doc_key").agg(
-        F.max_by(F.struct("title", F.length("text").alias("chars")),
+    measured = kept.select("doc_key", "title", "target", "is_redirect", seq, F.length("text").alias("chars"))
+    per_key = measured.groupBy("doc_key").agg(
+        F.max_by(F.struct("title", "chars"),
                  F.when(article, F.col(seq))).alias("w"),
         F.min_by("target", seq).alias("first_target"),
     )
