@@ -9,7 +9,7 @@ and banded by the similarity asked for, decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,7 @@ PLACE_BITS = 40
 LONGEST = (1 << 22) - 1
 _SEED = 0x9E3779B97F4A7C15
 _HASHES = 1 << 20   # computed at once
+_COMPARED = 1 << 16     # pairs of marks compared at once
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -208,15 +209,19 @@ def _in_parts(led: DataFrame, joined: DataFrame) -> DataFrame:
     return parted.join(open_groups.drop("odds"), "lead")
 
 
+def _dealt(groups: DataFrame, block: int) -> DataFrame:
+    """Each group in blocks of about ``block`` texts, a text once for every ``other`` block that its own meets."""
+    return groups.withColumn("blocks", F.ceil(F.col("n") / block)).withColumns({
+        "block": F.pmod(F.xxhash64("id"), "blocks"),
+        "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))}).drop("blocks", "n")
+
+
 def _meetings(groups: DataFrame, block: int, alike: Column) -> DataFrame:
     """Pairs of texts in one group but different parts that are ``alike``, columns named ``_a`` and ``_b``.
 
-    A group is dealt out in blocks of about ``block`` texts, and each pair of
-    blocks meets in a task of its own.
+    Each pair of blocks meets in a task of its own.
     """
-    dealt = groups.withColumn("blocks", F.ceil(F.col("n") / block)).withColumns({
-        "block": F.pmod(F.xxhash64("id"), "blocks"),
-        "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))}).drop("blocks", "n")
+    dealt = _dealt(groups, block)
     named = lambda rows, side: rows.select(*[F.col(c).alias(f"{c}_{side}") for c in dealt.columns])
     # The blocks are even already: an explicit repartition() keeps adaptive
     # execution from splitting both sides once more.
@@ -226,23 +231,57 @@ def _meetings(groups: DataFrame, block: int, alike: Column) -> DataFrame:
                     & (F.col("other_a") == F.col("block_b")) & (F.col("part_a") != F.col("part_b")) & alike)
 
 
+def _nearest_marks(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """For each text of two blocks that meet: the one with the closest marks that it may link to."""
+    none = np.iinfo(np.int64).max
+
+    def compare(met: pa.Table) -> pa.Table:
+        # Sorted by length, as a text's number starts with it.
+        met = met.sort_by("id").combine_chunks()
+        ids, parts, odd, block = (met[c].to_numpy() for c in ("id", "part", "odd", "block"))
+        marks = met["marks"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        marks = np.ascontiguousarray(marks.reshape(-1, MARKS).T)
+        within = met["low"][0] == met["high"][0]
+        n_words, places = ids >> PLACE_BITS, ids & ((1 << PLACE_BITS) - 1)
+        limits = np.floor(n_words * round(1 - similarity, 6) + 1e-9).astype(np.int64)
+        least = n_words - limits    # words of the shortest text that each may link to
+        nearest = np.full(len(ids), none)
+        at, step = np.flatnonzero(odd), max(1, _COMPARED // len(ids))
+        for a in (at[i:i + step] for i in range(0, len(at), step)):
+            low = np.searchsorted(n_words, least[a[0]])
+            b = slice(low, np.searchsorted(least, n_words[a[-1]], "right"))
+            apart = np.zeros((len(a), b.stop - low), np.int64)
+            for bins in marks:
+                apart += np.bitwise_count(bins[a, None] ^ bins[b])
+            longer = np.maximum(n_words[a, None], n_words[b])
+            limit = np.maximum(limits[a, None], limits[b])
+            # Each surplus word takes an edit that changes one bin.
+            surplus = np.abs(n_words[a, None] - n_words[b])
+            # The words of the longest texts are not counted to the end.
+            alike = ((parts[a, None] != parts[b]) & (surplus <= limit)
+                     & ((longer >= LONGEST) | (apart <= 2 * limit - surplus)))
+            if not within:
+                alike &= block[a, None] != block[b]
+            if alike.any():
+                apart <<= PLACE_BITS
+                nearest[a] = np.minimum(nearest[a], np.where(alike, apart + places[b], none).min(axis=1))
+                nearest[b] = np.minimum(nearest[b], np.where(alike, apart + places[a, None], none).min(axis=0))
+        return met.select(["lead", "id"]).append_column("nearest", pa.array(nearest)).filter(pa.array(nearest < none))
+
+    return compare
+
+
 def _may_link(groups: DataFrame, similarity: float) -> DataFrame:
     """``(lead, id, nearest)``: texts whose marks allow a link to another part of their group.
 
-    Only numbers and marks meet here, and what leaves is one row per text, however many
-    others it may link to. ``nearest`` holds the place of the one with the closest marks.
+    Only numbers and marks meet here, in blocks, and what leaves is one row per text, however
+    many others it may link to. ``nearest`` holds the place of the one with the closest marks.
     """
-    a, b = _n_words(F.col("id_a")), _n_words(F.col("id_b"))
-    longer, apart = F.greatest(a, b), _marks_apart("marks_a", "marks_b")
-    limit = _most_edits(longer, similarity)
-    # The words of the longest texts are not counted to the end.
-    surplus = longer - F.least(a, b)    # each of these words takes an edit that changes one bin
-    alike = (surplus <= limit) & ((longer >= LONGEST) | (apart <= 2 * limit - surplus))
-    towards = lambda at, to: F.struct(F.col(f"id_{at}").alias("id"), (
-        F.shiftleft(apart.cast("long"), PLACE_BITS) + _place(F.col(f"id_{to}"))).alias("nearest"))
-    return (_meetings(groups, MARKED_BLOCK, alike)
-            .select(F.col("lead_a").alias("lead"), F.explode(F.array(towards("a", "b"), towards("b", "a"))).alias("met"))
-            .groupBy("lead", "met.id").agg(F.min("met.nearest").alias("nearest")))
+    met = _dealt(groups, MARKED_BLOCK).withColumns({
+        "low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return (met.groupBy("lead", "low", "high")
+            .applyInArrow(_nearest_marks(similarity), "lead long, id long, nearest long")
+            .groupBy("lead", "id").agg(F.min("nearest").alias("nearest")))
 
 
 def _linked_parts(groups: DataFrame, similarity: float) -> DataFrame:
